@@ -46,4 +46,4 @@ def folder_month(member="member") -> Column:
 
 def folder_date(member="member") -> Column:
     """Date of the archive folder (characters 1-10 of the member, 'YYYY/MM/DD')."""
-    return F.try_to_date(F.substring(_c(member), 1, 10), F.lit("yyyy/MM/dd"))
+    return F.try_to_date(F.substring(_c(member), 1, 10), "yyyy/MM/dd")
