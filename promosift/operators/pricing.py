@@ -42,7 +42,7 @@ def price_history(deals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("deals"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
-        F.avg("amount").cast("double").alias("avg_amount"),
+        F.avg(F.col("amount").cast("double")).alias("avg_amount"),
     )
     w = Window.partitionBy("product").orderBy("month_start")
     return (

@@ -95,3 +95,65 @@ def post_brands_products(spark: SparkSession, root: str) -> DataFrame:
     """Brand and product of every line from a single tagging of its text."""
     return E.add_brand_product(_raw(spark, root).select("id", "text"), _tagger(spark, root))
 
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return; the
+# tables are views named after their files.  Tagging has no SQL form here:
+# RE2 has no look-around, so the entity jobs are checked against a
+# plain-Python statement of the rules instead.
+
+COMPACT_SELECT_SQL = """
+created_at,
+struct_extract("user", 'followers_count') AS follower_count,
+struct_extract("user", 'description') AS description,
+struct_extract("user", 'name') AS username,
+text, timestamp_ms, quote_count,
+struct_extract(place, 'name') AS location,
+retweet_count,
+struct_extract(quoted_status, 'retweeted') AS retweeted,
+favorite_count"""
+
+KNOWN_AUTHOR_POSTS_SQL = f"""
+SELECT {COMPACT_SELECT_SQL}
+FROM raw_posts
+WHERE lower(struct_extract("user", 'name')) IN (SELECT name FROM known_authors)
+"""
+
+PRICE_MENTION_POSTS_SQL = rf"""
+SELECT {COMPACT_SELECT_SQL}
+FROM raw_posts
+WHERE regexp_matches(text, '\$ ?[0-9]')
+"""
+
+FREE_MENTION_POSTS_SQL = f"""
+SELECT {COMPACT_SELECT_SQL}
+FROM raw_posts
+WHERE contains(lower(text), 'free')
+"""
+
+DEAL_POSTS_SQL = rf"""
+SELECT {COMPACT_SELECT_SQL}
+FROM raw_posts
+WHERE lower(struct_extract("user", 'name')) IN (SELECT name FROM known_authors)
+  AND (regexp_matches(text, '\$ ?[0-9]') OR contains(lower(text), 'free'))
+"""
+
+DEALS_PER_FOLDER_MONTH_SQL = r"""
+SELECT CAST(substr(member, 1, 4) AS INTEGER) AS year,
+       CAST(substr(member, 6, 2) AS INTEGER) AS month,
+       count(*) AS deals
+FROM raw_posts
+WHERE lower(struct_extract("user", 'name')) IN (SELECT name FROM known_authors)
+  AND (regexp_matches(text, '\$ ?[0-9]') OR contains(lower(text), 'free'))
+GROUP BY 1, 2
+"""
+
+POST_PRICES_SQL = r"""
+SELECT id, text, regexp_extract(text, '\$ ?[0-9]+([^\n][0-9]+)?', 0) AS Price
+FROM raw_posts
+"""
+
+POST_LINKS_SQL = r"""
+SELECT id, text, regexp_extract(text, 'http[A-Za-z0-9_./:]*', 0) AS url
+FROM raw_posts
+"""

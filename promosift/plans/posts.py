@@ -122,3 +122,160 @@ def deal_account_followers(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_author_estimates(spark: SparkSession, root: str) -> DataFrame:
     return activity.distinct_authors_monthly(_raw(spark, root))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+PARSED_CREATED_AT_SQL = (
+    "timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y'))"
+)
+
+COMPACT_POSTS_SQL = """
+SELECT created_at,
+       struct_extract("user", 'followers_count') AS follower_count,
+       struct_extract("user", 'description') AS description,
+       struct_extract("user", 'name') AS username,
+       text, timestamp_ms, quote_count,
+       struct_extract(place, 'name') AS location,
+       retweet_count,
+       struct_extract(quoted_status, 'retweeted') AS retweeted,
+       favorite_count
+FROM raw_posts
+"""
+
+TYPED_POSTS_SQL = f"""
+SELECT {PARSED_CREATED_AT_SQL} AS created_at,
+       TRY_CAST(struct_extract("user", 'followers_count') AS INTEGER) AS follower_count,
+       struct_extract("user", 'description') AS description,
+       struct_extract("user", 'name') AS username,
+       text,
+       CASE WHEN regexp_full_match(timestamp_ms, '-?[0-9]+')
+            THEN TRY_CAST(timestamp_ms AS BIGINT) END AS timestamp_ms,
+       TRY_CAST(quote_count AS INTEGER) AS quote_count,
+       struct_extract(place, 'name') AS location,
+       TRY_CAST(retweet_count AS INTEGER) AS retweet_count,
+       struct_extract(quoted_status, 'retweeted') AS retweeted,
+       favorite_count
+FROM raw_posts
+"""
+
+CAPTURE_RECORDS_SQL = """
+SELECT id_str AS id,
+       struct_extract("user", 'screen_name') AS user_name,
+       struct_extract("user", 'location') AS user_location,
+       struct_extract("user", 'description') AS user_description,
+       struct_extract("user", 'followers_count') AS followers_count,
+       text,
+       created_at AS creation_time,
+       retweet_count AS retweets,
+       retweeted AS is_retweet
+FROM raw_posts
+WHERE id_str IS NOT NULL
+"""
+
+CAPTURE_RECORDS_JSON_SQL = f"""
+SELECT id, CAST(to_json(struct_pack(id, user_name, user_location, user_description,
+       followers_count, text, creation_time, retweets, is_retweet)) AS VARCHAR) AS json
+FROM ({CAPTURE_RECORDS_SQL})
+"""
+
+POST_TIMES_SQL = f"""
+SELECT id, created_at, {PARSED_CREATED_AT_SQL} AS ts FROM raw_posts
+"""
+
+POST_FULL_TEXTS_SQL = """
+SELECT id,
+       concat_ws(chr(10),
+         coalesce(
+           coalesce(retweeted_status.extended_tweet.full_text, retweeted_status.text),
+           coalesce(extended_tweet.full_text, text)),
+         coalesce(quoted_status.extended_tweet.full_text, quoted_status.text)) AS full_text
+FROM raw_posts
+"""
+
+POST_AUTHOR_LINES_SQL = """
+SELECT id, struct_extract("user", 'name') || ':' || text AS line FROM raw_posts
+"""
+
+NEWEST_POSTS_SQL = f"""
+SELECT id, ts, username, text FROM (
+  SELECT DISTINCT ON (id) id, {PARSED_CREATED_AT_SQL} AS ts,
+         struct_extract("user", 'name') AS username, text
+  FROM raw_posts WHERE id IS NOT NULL)
+ORDER BY ts DESC NULLS LAST, id DESC
+LIMIT 100
+"""
+
+VALIDATED_POSTS_SQL = f"""
+SELECT archive, member, id, reason, reason IS NULL AS valid FROM (
+  SELECT archive, member, id,
+    CASE WHEN deleted_status_id IS NOT NULL THEN 'delete_notice'
+         WHEN id IS NULL THEN 'missing_id'
+         WHEN id_str IS DISTINCT FROM CAST(id AS VARCHAR) THEN 'bad_id_str'
+         WHEN {PARSED_CREATED_AT_SQL} IS NULL THEN 'bad_created_at'
+         WHEN "user" IS NULL OR struct_extract("user", 'screen_name') IS NULL THEN 'missing_user'
+         WHEN text IS NULL THEN 'missing_text'
+    END AS reason
+  FROM raw_posts)
+"""
+
+POSTS_WITHOUT_DELETED_SQL = """
+SELECT * EXCLUDE (deleted_status_id) FROM raw_posts
+WHERE deleted_status_id IS NULL
+  AND (id IS NULL OR id NOT IN (
+       SELECT deleted_status_id FROM raw_posts WHERE deleted_status_id IS NOT NULL))
+"""
+
+LATE_ROWS_SQL = f"""
+SELECT id, member, folder_month, post_month, lag_days FROM (
+  SELECT id, member,
+         substr(member, 1, 4) || '-' || substr(member, 6, 2) AS folder_month,
+         strftime({PARSED_CREATED_AT_SQL}, '%Y-%m') AS post_month,
+         CAST(date_diff('day', CAST({PARSED_CREATED_AT_SQL} AS DATE),
+              CAST(strptime(substr(member, 1, 10), '%Y/%m/%d') AS DATE)) AS INTEGER) AS lag_days
+  FROM raw_posts)
+WHERE post_month IS NOT NULL AND post_month <> folder_month
+"""
+
+MANIFEST_INVENTORY_SQL = r"""
+WITH names AS (
+  SELECT regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS archive, line_no
+  FROM archive_manifest),
+listed AS (
+  SELECT archive, count(*) AS times_listed, min(line_no) AS first_line
+  FROM names WHERE archive <> '' GROUP BY archive),
+unpacked AS (
+  SELECT archive, count(DISTINCT member) AS members, count(*) AS lines
+  FROM raw_posts GROUP BY archive)
+SELECT coalesce(l.archive, u.archive) AS archive,
+       CAST(coalesce(times_listed, 0) AS BIGINT) AS times_listed,
+       CAST(first_line AS INTEGER) AS first_line,
+       CAST(coalesce(members, 0) AS BIGINT) AS members,
+       CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       coalesce(lines, 0) > 0 AS unpacked
+FROM listed l FULL OUTER JOIN unpacked u ON l.archive = u.archive
+"""
+
+REPOST_SOURCES_SQL = """
+SELECT source_handle, count(*) AS reposts, count(DISTINCT reposter) AS reposters FROM (
+  SELECT DISTINCT ON (id) id,
+         lower(regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1)) AS source_handle,
+         lower(struct_extract("user", 'screen_name')) AS reposter
+  FROM raw_posts
+  WHERE retweeted_status IS NOT NULL AND id IS NOT NULL
+    AND regexp_matches(text, '^RT @[A-Za-z0-9_]+:'))
+GROUP BY source_handle
+"""
+
+DEAL_ACCOUNT_FOLLOWERS_SQL = """
+SELECT lower(struct_extract("user", 'screen_name')) AS handle,
+       CAST(substr(member, 1, 4) AS INTEGER) AS year,
+       CAST(substr(member, 6, 2) AS INTEGER) AS month,
+       min(struct_extract("user", 'followers_count')) AS min_followers,
+       max(struct_extract("user", 'followers_count')) AS max_followers,
+       count(*) AS posts
+FROM raw_posts
+WHERE lower(struct_extract("user", 'name')) IN (SELECT name FROM known_authors)
+  AND struct_extract("user", 'followers_count') IS NOT NULL
+GROUP BY 1, 2, 3
+"""

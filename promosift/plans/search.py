@@ -61,3 +61,71 @@ def dollar_sign_posts(spark: SparkSession, root: str) -> DataFrame:
 def top_terms_daily(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     terms = S.tracked_terms(table(spark, root, "track_terms"))
     return S.top_terms_daily(_raw(spark, root), terms, n)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return with
+# their default parameters.
+
+PARSED_CREATED_AT_SQL = (
+    "timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y'))"
+)
+TOKENS_SQL = "regexp_extract_all(lower(text), '[@#]?[a-z0-9_]+')"
+
+KEYWORD_POSTS_SQL = f"""
+SELECT DISTINCT ON (id) id, {PARSED_CREATED_AT_SQL} AS ts,
+       struct_extract("user", 'name') || ':' || text AS line
+FROM raw_posts
+WHERE id IS NOT NULL AND lang = 'en'
+  AND list_contains({TOKENS_SQL}, 'data')
+  AND list_contains({TOKENS_SQL}, 'engineering')
+"""
+
+LATEST_KEYWORD_POSTS_SQL = f"""
+SELECT * FROM ({KEYWORD_POSTS_SQL}) ORDER BY ts DESC NULLS LAST, id DESC LIMIT 10
+"""
+
+MENTION_POSTS_SQL = f"""
+SELECT DISTINCT ON (id) id, {PARSED_CREATED_AT_SQL} AS ts, text,
+       struct_extract("user", 'screen_name') AS screen_name
+FROM raw_posts
+WHERE id IS NOT NULL
+  AND list_contains({TOKENS_SQL}, '@dealdashhq')
+  AND {PARSED_CREATED_AT_SQL} >= TIMESTAMP '2025-10-02 00:00:00'
+  AND {PARSED_CREATED_AT_SQL} < TIMESTAMP '2025-11-01 00:00:00'
+"""
+
+LATEST_MENTION_POSTS_SQL = f"""
+SELECT * FROM ({MENTION_POSTS_SQL}) ORDER BY ts DESC NULLS LAST, id DESC LIMIT 100
+"""
+
+MENTION_COUNTS_SQL = f"""
+SELECT date_trunc('hour', ts) AS bucket_start, count(*) AS posts
+FROM ({MENTION_POSTS_SQL}) GROUP BY 1
+"""
+
+DOLLAR_SIGN_POSTS_SQL = f"""
+SELECT DISTINCT ON (id) id, {PARSED_CREATED_AT_SQL} AS ts,
+       concat_ws(chr(10),
+         coalesce(
+           coalesce(retweeted_status.extended_tweet.full_text, retweeted_status.text),
+           coalesce(extended_tweet.full_text, text)),
+         coalesce(quoted_status.extended_tweet.full_text, quoted_status.text)) AS full_text
+FROM raw_posts
+WHERE id IS NOT NULL AND contains(text, '$')
+"""
+
+TOP_TERMS_DAILY_SQL = f"""
+WITH terms AS (SELECT DISTINCT lower(term) AS term FROM track_terms WHERE term IS NOT NULL),
+posts AS (
+  SELECT DISTINCT ON (id) id, CAST({PARSED_CREATED_AT_SQL} AS DATE) AS day, {TOKENS_SQL} AS toks
+  FROM raw_posts WHERE id IS NOT NULL AND {PARSED_CREATED_AT_SQL} IS NOT NULL),
+counts AS (
+  SELECT p.day, t.term, count(DISTINCT p.id) AS posts
+  FROM posts p JOIN terms t ON list_contains(p.toks, t.term)
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT day, term, posts,
+         CAST(rank() OVER (PARTITION BY day ORDER BY posts DESC) AS INTEGER) AS rank
+  FROM counts)
+SELECT * FROM ranked WHERE rank <= 5
+"""

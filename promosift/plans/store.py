@@ -105,3 +105,144 @@ def store_without_stale(
 ) -> DataFrame:
     """The deals table rewritten without deals older than ``days`` before ``as_of``."""
     return rewrite_table(St.fresh_rows(_deals(spark, root), as_of, days), work_path(spark, "deal-store"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return with
+# their default parameters.
+
+PARSED_CREATED_AT_SQL = (
+    "timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y'))"
+)
+DISPLAY_TIME_SQL = f"strftime({PARSED_CREATED_AT_SQL}, '%B %d %Y, %I:%M:%S %p')"
+AMOUNT_SQL = (
+    r"TRY_CAST(NULLIF(replace(regexp_extract(text, "
+    r"'\$ ?([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?', 1), ',', ''), '')"
+    r" || regexp_extract(text, '\$ ?([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?', 2)"
+    r" AS DECIMAL(12,2))"
+)
+
+BOARD_SELECT_SQL = f"""
+{DISPLAY_TIME_SQL} AS Time, text AS Text, username AS "User", product AS Product,
+Price, brand AS Brand, follower_count AS Followers, url"""
+
+BOARD_SQL = f"""
+SELECT {BOARD_SELECT_SQL} FROM deal_store
+ORDER BY {PARSED_CREATED_AT_SQL} DESC NULLS LAST
+"""
+
+BOARD_PAGE_SQL = f"""
+SELECT {BOARD_SELECT_SQL} FROM deal_store
+ORDER BY {PARSED_CREATED_AT_SQL} DESC NULLS LAST, text ASC NULLS LAST,
+         username ASC NULLS LAST, Price ASC NULLS LAST, url ASC NULLS LAST
+LIMIT 50 OFFSET 100
+"""
+
+FILTERED_BOARD_SQL = f"""
+SELECT {BOARD_SELECT_SQL} FROM deal_store
+WHERE brand <> 'NULL' AND follower_count >= 10000 AND contains(text, '$')
+ORDER BY {PARSED_CREATED_AT_SQL} DESC NULLS LAST
+"""
+
+SORTED_BOARD_SQL = f"""
+SELECT {BOARD_SELECT_SQL} FROM deal_store ORDER BY Price ASC NULLS LAST
+"""
+
+BOARD_COLUMNS_SQL = """
+SELECT created_at AS Time, text AS Text, username AS "User", product AS Product,
+       Price, brand AS Brand, follower_count AS Followers, url
+FROM deal_store
+"""
+
+DEALS_NEWEST_FIRST_SQL = f"""
+SELECT *, {PARSED_CREATED_AT_SQL} AS ts FROM deal_store ORDER BY ts DESC NULLS LAST
+"""
+
+DEAL_DISPLAY_TIMES_SQL = f"""
+SELECT created_at, {PARSED_CREATED_AT_SQL} AS ts, {DISPLAY_TIME_SQL} AS display FROM deal_store
+"""
+
+DEAL_AMOUNTS_SQL = f"""
+SELECT post_id, product, text, {AMOUNT_SQL} AS amount FROM deal_store
+"""
+
+PRICED_DEALS_SQL = f"""
+SELECT product, brand, username, {PARSED_CREATED_AT_SQL} AS ts, {AMOUNT_SQL} AS amount,
+       CAST(date_trunc('month', {PARSED_CREATED_AT_SQL}) AS DATE) AS month_start
+FROM deal_store
+WHERE product <> 'NULL' AND {AMOUNT_SQL} IS NOT NULL AND {PARSED_CREATED_AT_SQL} IS NOT NULL
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+SELECT *, avg_amount - prev_avg AS change FROM (
+  SELECT *, lag(avg_amount) OVER (PARTITION BY product ORDER BY month_start) AS prev_avg FROM (
+    SELECT product, month_start, count(*) AS deals, min(amount) AS min_amount,
+           max(amount) AS max_amount, CAST(avg(amount) AS DOUBLE) AS avg_amount
+    FROM ({PRICED_DEALS_SQL}) GROUP BY 1, 2))
+"""
+
+COMPETITOR_PRICE_GAP_SQL = f"""
+SELECT product, month_start, brand, best_amount,
+       CAST(rank() OVER (PARTITION BY product, month_start ORDER BY best_amount) AS INTEGER)
+         AS price_rank,
+       CAST(best_amount - min(best_amount) OVER (PARTITION BY product, month_start)
+            AS DECIMAL(12,2)) AS gap
+FROM (SELECT product, month_start, brand, min(amount) AS best_amount
+      FROM ({PRICED_DEALS_SQL}) WHERE brand <> 'NULL' GROUP BY 1, 2, 3)
+"""
+
+PRICE_DROP_ALERTS_SQL = f"""
+WITH r AS ({PRICED_DEALS_SQL})
+SELECT product, ts, username, amount, previous_min FROM (
+  SELECT r.*, (SELECT min(e.amount) FROM r e WHERE e.product = r.product AND e.ts < r.ts)
+         AS previous_min
+  FROM r)
+WHERE amount < previous_min
+"""
+
+PROMOTION_ENGAGEMENT_SQL = """
+SELECT username, brand, count(*) AS deals,
+       CAST(sum(coalesce(retweet_count, 0)) AS BIGINT) AS retweets,
+       CAST(sum(coalesce(favorite_count, 0)) AS BIGINT) AS favorites,
+       CAST(sum(coalesce(quote_count, 0)) AS BIGINT) AS quotes,
+       max(follower_count) AS reach
+FROM deal_store WHERE username IS NOT NULL GROUP BY 1, 2
+"""
+
+DEALS_BY_AUTHOR_MONTH_SQL = f"""
+SELECT username, CAST(date_trunc('month', {PARSED_CREATED_AT_SQL}) AS DATE) AS month_start,
+       count(*) AS deals,
+       count(DISTINCT CASE WHEN product <> 'NULL' THEN product END) AS products
+FROM deal_store
+WHERE username IS NOT NULL AND {PARSED_CREATED_AT_SQL} IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_BRANDS_MONTHLY_SQL = f"""
+SELECT * FROM (
+  SELECT month_start, brand, deals,
+         CAST(rank() OVER (PARTITION BY month_start ORDER BY deals DESC) AS INTEGER) AS rank
+  FROM (SELECT CAST(date_trunc('month', {PARSED_CREATED_AT_SQL}) AS DATE) AS month_start,
+               brand, count(*) AS deals
+        FROM deal_store
+        WHERE brand <> 'NULL' AND {PARSED_CREATED_AT_SQL} IS NOT NULL
+        GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
+BRAND_FIRST_SEEN_SQL = f"""
+SELECT brand, min(ts) AS first_ts, arg_min(username, ts) AS first_author,
+       count(*) AS deals, count(DISTINCT username) AS authors
+FROM (SELECT brand, username, {PARSED_CREATED_AT_SQL} AS ts FROM deal_store)
+WHERE brand <> 'NULL' AND ts IS NOT NULL
+GROUP BY brand
+"""
+
+DEDUPLICATED_STORE_SQL = """
+SELECT DISTINCT * FROM deal_store
+"""
+
+STORE_WITHOUT_STALE_SQL = f"""
+SELECT * FROM deal_store
+WHERE {PARSED_CREATED_AT_SQL} IS NULL
+   OR {PARSED_CREATED_AT_SQL} >= TIMESTAMP '2025-10-02 00:00:00'
+"""
