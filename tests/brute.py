@@ -96,3 +96,61 @@ def amount(text):
         return None
     v = Decimal(m.group(1).replace(",", "") + (m.group(2) or ""))
     return v if v <= Decimal("9999999999.99") else None
+
+
+def feed_object(value):
+    """The decoded message when it is one JSON object, else None."""
+    import json
+
+    if value is None:
+        return None
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def feed_record(obj):
+    u = obj.get("user") or {}
+    return (
+        obj.get("id_str"), u.get("screen_name"), u.get("location"), u.get("description"),
+        u.get("followers_count"), obj.get("text"), obj.get("created_at"),
+        obj.get("retweet_count"), obj.get("retweeted"),
+    )
+
+
+def feed_posts(messages):
+    """(seq, received_at, post) for every message that is a post with an id_str."""
+    out = []
+    for seq, rec, value in messages:
+        obj = feed_object(value)
+        if obj is not None and obj.get("id_str") is not None:
+            out.append((seq, rec, obj))
+    return out
+
+
+def quarantine_reason(value):
+    if value is None or value.strip() == "":
+        return "blank"
+    obj = feed_object(value)
+    if obj is None:
+        return "malformed"
+    if "delete" in obj:
+        return "delete"
+    if "limit" in obj:
+        return "limit"
+    if obj.get("id_str") is None:
+        return "no_id"
+    return None
+
+
+def compact_of_post(obj):
+    u = obj.get("user") or {}
+    place = obj.get("place") or {}
+    quoted = obj.get("quoted_status") or {}
+    return (
+        obj.get("created_at"), u.get("followers_count"), u.get("description"), u.get("name"),
+        obj.get("text"), obj.get("timestamp_ms"), obj.get("quote_count"), place.get("name"),
+        obj.get("retweet_count"), quoted.get("retweeted"), obj.get("favorite_count"),
+    )
