@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promosift.schemas import ENTITIES
-from promosift.session import collect_bounded
+from promosift.session import collect_bounded, ship_package
 
 DEAL_LABELS = ("ORG", "PRODUCT", "WORK_OF_ART", "PERSON")
 # Order in which entity labels supply the product and the brand.
@@ -96,8 +96,11 @@ class ModelTagger:
     Arrow record batches, so the model sees many texts per call.
     """
 
-    def __init__(self, load_model: Callable[[], Callable[[list[str]], list[list[tuple[str, str]]]]]):
+    def __init__(self, load_model: Callable[[], Callable[[list[str]], list[list[tuple[str, str]]]]],
+                 spark=None):
         self.load_model = load_model
+        if spark is not None:
+            ship_package(spark)
 
     def entities(self, text="text") -> Column:
         load_model = self.load_model

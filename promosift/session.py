@@ -80,3 +80,38 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from folder ``root``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``promosift`` importable in Python workers (once per application).
+
+    Jobs with pandas UDFs run library code on executors; the package is
+    zipped in memory, written to the shared folder and added with
+    ``addPyFile``, so executors get the same code the driver runs.
+    """
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = f"{work_path(spark, 'code')}.zip"
+    from promosift.sources.archive import filesystem
+
+    fsys, path = filesystem(target)
+    fsys.create_dir(os.path.dirname(path), recursive=True)
+    with fsys.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
