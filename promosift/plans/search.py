@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promosift.operators import graphs as G
 from promosift.operators import search as S
 from promosift.session import ensure_utc, table
 
@@ -58,6 +59,11 @@ def dollar_sign_posts(spark: SparkSession, root: str) -> DataFrame:
     return S.dollar_sign_posts(_raw(spark, root))
 
 
+def mention_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts ranked by weighted PageRank over who mentions whom."""
+    return G.mention_rank(_raw(spark, root))
+
+
 def top_terms_daily(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     terms = S.tracked_terms(table(spark, root, "track_terms"))
     return S.top_terms_daily(_raw(spark, root), terms, n)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promosift.functions.patterns import dollar_amount
 from promosift.operators import board as B
+from promosift.operators import graphs as G
 from promosift.operators import pricing as P
 from promosift.operators import store as St
 from promosift.session import ensure_utc, table, work_path
@@ -95,6 +96,11 @@ def brand_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return St.brand_first_seen(_deals(spark, root))
 
 
+def deal_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Stored deals grouped into promotions linked by shared links or wording."""
+    return G.deal_clusters(_deals(spark, root))
+
+
 def deduplicated_store(spark: SparkSession, root: str) -> DataFrame:
     """The deals table rewritten without exact repeats."""
     return rewrite_table(St.distinct_rows(_deals(spark, root)), work_path(spark, "deal-store"))
