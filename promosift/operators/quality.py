@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from promosift.functions.timefmt import folder_date, parsed_time
 from promosift.session import bounded_broadcast
 
-# Validation rules, checked in this order; the first that fails is the reason.
-RULES = [
-    ("delete_notice", F.col("deleted_status_id").isNotNull()),
-    ("missing_id", F.col("id").isNull()),
-    ("bad_id_str", ~F.col("id_str").eqNullSafe(F.col("id").cast("string"))),
-    ("bad_created_at", parsed_time("created_at").isNull()),
-    ("missing_user", F.col("user").isNull() | F.col("user.screen_name").isNull()),
-    ("missing_text", F.col("text").isNull()),
-]
+
+def rules():
+    """Validation rules, checked in this order; the first that fails is the reason."""
+    return [
+        ("delete_notice", F.col("deleted_status_id").isNotNull()),
+        ("missing_id", F.col("id").isNull()),
+        ("bad_id_str", ~F.col("id_str").eqNullSafe(F.col("id").cast("string"))),
+        ("bad_created_at", parsed_time("created_at").isNull()),
+        ("missing_user", F.col("user").isNull() | F.col("user.screen_name").isNull()),
+        ("missing_text", F.col("text").isNull()),
+    ]
 
 
 def validation_reason():
     expr = None
-    for name, failed in RULES:
+    for name, failed in rules():
         expr = F.when(failed, F.lit(name)) if expr is None else expr.when(failed, F.lit(name))
     return expr
 
