@@ -34,13 +34,16 @@ _PATH = r"([^/]+)/([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+)$"
 
 
 def _month_globs(root: str, months) -> list[str]:
+    """Month folders ``<root>/<archive>/YYYY/MM`` to list; files below them are
+    found by recursive listing, which is far cheaper than globbing every
+    day and hour folder level."""
     if months is None:
-        return [f"{root}/*/*/*/*/*/*"]
+        return [root]
     globs = []
     for m in months:
         year, month = (m if isinstance(m, tuple) else ("*", m))
         y = "*" if year == "*" else f"{int(year):04d}"
-        globs.append(f"{root}/*/{y}/{int(month):02d}/*/*/*")
+        globs.append(f"{root}/*/{y}/{int(month):02d}")
     return globs
 
 
@@ -56,6 +59,8 @@ def read_json_archive(spark: SparkSession, root: str, months=None) -> DataFrame:
         spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json*")
         .json(_month_globs(root, months))
     )
     path = F.col("_metadata.file_path")
