@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promosift.operators import deals as D
 from promosift.operators import entities as E
+from promosift.operators import entity_model as M
 from promosift.operators.posts import project_posts
-from promosift.session import ensure_utc, table
+from promosift.session import ensure_utc, table, work_path
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -96,6 +97,21 @@ def post_brands_products(spark: SparkSession, root: str) -> DataFrame:
     return E.add_brand_product(_raw(spark, root).select("id", "text"), _tagger(spark, root))
 
 
+def post_entities_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """id and the entities a statistical span model finds in every line.
+
+    The model is trained first: the dictionary tagger labels the archive,
+    per-word label counts are aggregated and stored under the shared work
+    folder, and the model backend loads that table once per Python worker.
+    """
+    raw = _raw(spark, root)
+    tagged = raw.select("text", _tagger(spark, root).entities("text").alias("entities"))
+    model_path = work_path(spark, "entity-model")
+    M.train_counts(tagged).write.parquet(model_path)
+    model = E.ModelTagger(M.span_model_loader(model_path), spark)
+    return raw.select("id", model.entities("text").alias("entities"))
+
+
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return; the
 # tables are views named after their files.  Tagging has no SQL form here:

@@ -82,3 +82,37 @@ def test_deal_extraction_needs_no_shuffle_of_posts(spark, sf001):
     # The only exchanges belong to the (distinct, broadcast) allow-list side.
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_model_backend_loads_once_and_keeps_row_order(spark):
+    from promosift.operators.entities import ModelTagger
+
+    # A stub model: every capitalised word is an ORG; texts are made up for the test.
+    def load():
+        def model(texts):
+            return [[(w, "ORG") for w in t.split() if w[:1].isupper()] for t in texts]
+
+        return model
+
+    df = spark.createDataFrame([(1, "Acme sells Pro"), (2, None), (3, "no caps")], "id long, text string")
+    tagger = ModelTagger(load, spark)
+    got = {r.id: [tuple(e) for e in r.e] for r in df.select("id", tagger.entities("text").alias("e")).collect()}
+    assert got == {1: [("Acme", "ORG"), ("Pro", "ORG")], 2: [], 3: []}
+
+
+def test_span_model_labels_spans():
+    from promosift.operators.entity_model import SpanModel
+
+    counts = {"Acme": {"ORG": 9, "O": 1}, "Robin": {"PERSON": 5}, "Vale": {"PERSON": 5},
+              "Sale": {"O": 20}, "Kettle": {"PRODUCT": 4, "O": 1}}
+    model = SpanModel(counts)
+    got = model(["Robin Vale loves Acme. Sale now", "Big Kettle", "nothing here"])
+    assert got == [[("Robin Vale", "PERSON"), ("Acme", "ORG")], [("Big Kettle", "PRODUCT")], []]
+
+
+def test_model_job_trains_and_tags(spark, sf0001):
+    df = D.post_entities_by_model(spark, sf0001)
+    rows = df.collect()
+    assert df.columns == ["id", "entities"]
+    assert len(rows) == spark.read.parquet(f"{sf0001}/raw_posts.parquet").count()
+    assert any(r.entities for r in rows)
