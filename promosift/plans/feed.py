@@ -93,14 +93,15 @@ def bounded_capture(spark: SparkSession, root: str, quota: int = DEFAULT_QUOTA)
 def first_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """One row per post id: first arrival's seq and time, and the copies delivered."""
     posts = FD.posts(_feed(spark, root), keep=["seq", "received_at"])
-    arrivals = FD.first_arrivals(posts.select("id_str", "seq", "received_at"))
+    windows = FD.arrival_windows(posts)
     changes = work_path(spark, "first-arrivals")
     SK.run_available(
-        arrivals.writeStream.outputMode("update")
+        windows.writeStream.outputMode("update")
         .option("checkpointLocation", work_path(spark, "first-arrivals-checkpoint"))
         .foreachBatch(lambda df, bid: FD.write_changelog(df, bid, changes))
     )
-    return FD.latest_by_key(FD.read_changelog(spark, changes, FD.FIRST_ARRIVAL), ["id_str"])
+    latest = FD.latest_by_key(FD.read_changelog(spark, changes, FD.ARRIVAL_WINDOWS), ["id_str", "window_start"])
+    return FD.first_arrivals(latest)
 
 
 HOURLY = T.StructType([

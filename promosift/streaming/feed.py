@@ -9,11 +9,9 @@ stopped capture resumes from its saved offsets without loss or repeats.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from promosift.functions.patterns import tokens
 from promosift.functions.records import compact_columns, stream_record_columns
@@ -129,50 +127,41 @@ FIRST_ARRIVAL = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("copies", T.LongType()),
 ])
-_STATE = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
+ARRIVAL_WINDOWS = T.StructType([
+    T.StructField("id_str", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("first", T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    ])),
     T.StructField("copies", T.LongType()),
 ])
 
 
-def first_arrivals(posts_df: DataFrame, horizon: str = "1 day") -> DataFrame:
-    """Per post id: first arrival (smallest seq), its time and the number of copies.
+def arrival_windows(posts_df: DataFrame, window: str = "1 day", delay: str = "1 hour") -> DataFrame:
+    """Per post id and arrival window: first arrival (smallest seq) and copies.
 
-    Each id's state is dropped once the arrival-time watermark passes its
-    first arrival plus ``horizon``, so the remembered ids stay bounded by
-    time rather than growing with the feed.  Output mode is update: every
-    batch emits the current figures of the ids it saw.
+    A tumbling window on the arrival time keys the state, and the watermark
+    (``delay`` behind the newest arrival) drops a window's ids once it
+    closes, so the remembered ids are bounded by arrival time.  Copies that
+    straddle windows give one row per window; ``first_arrivals`` merges them
+    exactly.  Output mode is update.
     """
-    horizon_ms = int(pd.Timedelta(horizon).total_seconds() * 1000)
-
-    def track(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            seq, rec, copies = state.get
-        else:
-            seq, rec, copies = None, None, 0
-        for pdf in frames:
-            copies += len(pdf)
-            i = pdf["seq"].idxmin()
-            if seq is None or pdf.at[i, "seq"] < seq:
-                seq, rec = int(pdf.at[i, "seq"]), pdf.at[i, "received_at"]
-        state.update((seq, rec, copies))
-        state.setTimeoutTimestamp(int(pd.Timestamp(rec).timestamp() * 1000) + horizon_ms)
-        yield pd.DataFrame({"id_str": [key[0]], "seq": [seq], "received_at": [rec], "copies": [copies]})
-
     return (
         posts_df.select("id_str", "seq", "received_at")
-        .withWatermark("received_at", horizon)
-        .groupBy("id_str")
-        .applyInPandasWithState(
-            track, FIRST_ARRIVAL, _STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
+        .withWatermark("received_at", delay)
+        .groupBy("id_str", F.window("received_at", window).alias("w"))
+        .agg(F.min(F.struct("seq", "received_at")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select("id_str", F.col("w.start").alias("window_start"), "first", "copies")
     )
 
 
+def first_arrivals(windows: DataFrame) -> DataFrame:
+    """Merge per-window rows into one row per id: first seq and time, all copies."""
+    return windows.groupBy("id_str").agg(
+        F.min("first").alias("first"), F.sum("copies").alias("copies")
+    ).select("id_str", "first.seq", "first.received_at", "copies")
+
+
 def hourly_term_counts(posts_df: DataFrame, terms: list[str], lateness: str = "7 hours") -> DataFrame:
     """Distinct posts per UTC hour of posting and tracked term (update mode).
 
