@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from promosift.functions.patterns import tokens
 from promosift.functions.records import author_line, full_text
 from promosift.functions.timefmt import parsed_time
-from promosift.session import bounded_broadcast
+from promosift.session import bounded_broadcast, checkpointed
 
 
 def _distinct_posts(df: DataFrame) -> DataFrame:
@@ -66,6 +66,26 @@ def newest_first(df: DataFrame, n: int, ts: str = "ts", key: str = "id") -> Data
     return df.orderBy(F.col(ts).desc_nulls_last(), F.col(key).desc()).limit(n)
 
 
+def newest_distinct(df: DataFrame, n: int, ts: str = "ts", key: str = "id") -> DataFrame:
+    """The first ``n`` distinct ``key`` values by ``ts`` descending, then ``key``.
+
+    Exact without shuffling every row: the top ``k`` rows come from a
+    per-partition top-k and one merge; only those are de-duplicated.  Copies
+    of a key share its ``ts``, so when the ``k`` rows hold fewer than ``n``
+    distinct keys ``k`` grows and the step repeats.  The candidates are
+    checkpointed, so the final result does not rescan the input.
+    """
+    order = [F.col(ts).desc_nulls_last(), F.col(key).desc()]
+    rows = df.where(F.col(key).isNotNull())
+    k = 2 * n
+    while True:
+        cand = checkpointed(rows.orderBy(*order).limit(k))
+        distinct = cand.dropDuplicates([key])
+        if cand.count() < k or distinct.count() >= n:
+            return distinct.orderBy(*order).limit(n)
+        k *= 4
+
+
 def count_by_bucket(matches: DataFrame, bucket: str = "hour", ts: str = "ts") -> DataFrame:
     """Matches per UTC hour or day; empty buckets are left out."""
     if bucket not in ("hour", "day"):

@@ -18,7 +18,7 @@ from promosift.operators.posts import (
     project_posts,
     project_stream_records,
 )
-from promosift.operators.search import newest_first
+from promosift.operators.search import newest_distinct
 from promosift.schemas import RAW_POST_COLUMNS
 from promosift.session import ensure_utc, table, work_path
 
@@ -67,14 +67,10 @@ def post_author_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def newest_posts(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The ``n`` most recent distinct posts: id, ts, display name, text."""
-    posts = (
-        _raw(spark, root)
-        .where(F.col("id").isNotNull())
-        .select("id", parsed_time("created_at").alias("ts"),
-                F.col("user.name").alias("username"), "text")
-        .dropDuplicates(["id"])
+    posts = _raw(spark, root).select(
+        "id", parsed_time("created_at").alias("ts"), F.col("user.name").alias("username"), "text"
     )
-    return newest_first(posts, n)
+    return newest_distinct(posts, n)
 
 
 def validated_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -96,3 +96,14 @@ def test_latest_search_is_top_of_full_search(spark, sf001):
     full = S.keyword_posts(spark, sf001).orderBy(F.col("ts").desc_nulls_last(), F.col("id").desc()).collect()
     top = S.latest_keyword_posts(spark, sf001).collect()
     assert [tuple(r) for r in top] == [tuple(r) for r in full[:10]]
+
+
+def test_newest_distinct_grows_until_enough_distinct_ids(spark):
+    from promosift.operators.search import newest_distinct
+
+    # Made-up rows: id 9 is repeated five times at the newest time, id 1 has no time.
+    rows = [(9, 100)] * 5 + [(8, 90), (7, 90), (6, 50), (1, None), (None, 200)]
+    df = spark.createDataFrame(rows, "id long, ts long")
+    got = [tuple(r) for r in newest_distinct(df, 3).collect()]
+    assert got == [(9, 100), (8, 90), (7, 90)]
+    assert [r.id for r in newest_distinct(df, 10).collect()] == [9, 8, 7, 6, 1]
