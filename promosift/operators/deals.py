@@ -15,7 +15,7 @@ from promosift.functions.patterns import mentions_free, mentions_price, price_te
 from promosift.functions.records import compact_columns
 from promosift.functions.timefmt import folder_month, folder_year
 from promosift.operators.entities import add_brand_product
-from promosift.schemas import COMPACT_COLUMNS, DEAL_COLUMNS
+from promosift.schemas import DEAL_COLUMNS
 from promosift.session import bounded_broadcast
 
 _KEY = "__author_key"
@@ -82,16 +82,3 @@ def compact_with_member(raw: DataFrame, extra: list[str] | None = None) -> DataF
     """Compact columns plus ``member`` (and ``extra``) so folder months stay available."""
     return raw.select(*compact_columns(), "member", *(extra or []))
 
-
-__all__ = [
-    "COMPACT_COLUMNS",
-    "filter_known_authors",
-    "filter_price_mention",
-    "filter_free_mention",
-    "filter_deals",
-    "add_price",
-    "add_url",
-    "extract_deals",
-    "count_by_folder_month",
-    "compact_with_member",
-]

@@ -36,9 +36,9 @@ PRODUCT_PRIORITY = ("PRODUCT", "WORK_OF_ART", "PERSON", "ORG")
 BRAND_PRIORITY = ("ORG", "PERSON")
 MISSING = "NULL"
 
-# The regex backend compiles the whole lexicon into one pattern; larger
-# dictionaries should be split by label or matched with a trie backend.
-MAX_LEXICON_TERMS = 20_000
+# The regex backend compiles the whole lexicon into one prefix-trie pattern
+# that travels with every task; this bounds its size.
+MAX_LEXICON_TERMS = 200_000
 
 _WORD = "A-Za-z0-9_"
 
@@ -50,12 +50,45 @@ def _java_escape(term: str) -> str:
     )
 
 
+def _trie_alternation(node: dict) -> str:
+    """Alternation over a prefix trie; ``None`` marks the end of a term.
+
+    A term that continues into longer terms becomes ``prefix(?:longer)?``:
+    the greedy group tries the longer terms first and falls back to the
+    shorter one, and single-child chains are emitted as one literal run.
+    """
+    alts = []
+    for ch in sorted(k for k in node if k is not None):
+        child, lit = node[ch], _java_escape(ch)
+        while None not in child and len(child) == 1:
+            (nxt, child), = child.items()
+            lit += _java_escape(nxt)
+        rest = _trie_alternation(child) if any(k is not None for k in child) else ""
+        if not rest:
+            alts.append(lit)
+        elif None in child:
+            alts.append(f"{lit}(?:{rest})?")
+        else:
+            alts.append(f"{lit}(?:{rest})")
+    return "|".join(alts)
+
+
 def lexicon_pattern(terms: list[str]) -> str:
-    """One word-bounded alternation, longest term first, so a match at any
-    position is the longest term that fits there."""
-    ordered = sorted(set(terms), key=lambda t: (-len(t), t))
-    body = "|".join(_java_escape(t) for t in ordered)
-    return f"(?<![{_WORD}])(?:{body})(?![{_WORD}])"
+    """One word-bounded pattern over all terms, shaped as a prefix trie.
+
+    Terms that can match at the same position are prefixes of one another,
+    so the trie's depth-first order is longest-first: a match is the longest
+    term that fits there without touching a word character, and backtracking
+    falls back to shorter terms.  Matching costs the depth of the trie per
+    position instead of one attempt per term.
+    """
+    root: dict = {}
+    for t in set(terms):
+        node = root
+        for ch in t:
+            node = node.setdefault(ch, {})
+        node[None] = True
+    return f"(?<![{_WORD}])(?:{_trie_alternation(root)})(?![{_WORD}])"
 
 
 class DictionaryTagger:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from promosift.functions.patterns import tokens
 from promosift.functions.records import author_line, full_text
 from promosift.functions.timefmt import parsed_time
-from promosift.session import bounded_broadcast, checkpointed
+from promosift.session import checkpointed, collect_bounded
 
 
 def _distinct_posts(df: DataFrame) -> DataFrame:
@@ -104,28 +104,37 @@ def dollar_sign_posts(posts: DataFrame) -> DataFrame:
     return _distinct_posts(hits)
 
 
-def tracked_terms(terms: DataFrame, col: str = "term") -> DataFrame:
-    """Tracked terms lower-cased with repeats merged, as a one-column ``term`` table."""
-    return terms.select(F.lower(F.col(col)).alias("term")).where(F.col("term").isNotNull()).distinct()
+# Tracked terms are inlined into plans as one literal array.
+MAX_TRACK_TERMS = 100_000
 
 
-def term_matches(posts: DataFrame, terms: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per post row and distinct tracked term equal to one of its tokens.
+def collect_terms(terms: DataFrame, col: str = "term") -> list[str]:
+    """Tracked terms lower-cased with repeats merged (a small, size-checked list)."""
+    rows = collect_bounded(
+        terms.select(F.lower(F.col(col)).alias("t")).where(F.col("t").isNotNull()).distinct(),
+        MAX_TRACK_TERMS,
+        "track terms",
+    )
+    return sorted(r[0] for r in rows)
 
-    The text is exploded into its distinct tokens and joined with the term
-    table (broadcast when its size is proven small), so the work is linear in
-    the posts and needs no cross product.
-    """
-    toks = posts.select(*keep, F.explode(F.array_distinct(tokens("text"))).alias("term"))
-    return toks.join(bounded_broadcast(terms), "term", "left_semi")
+
+def matched_terms(terms: list[str], text="text") -> Column:
+    """Distinct tracked terms equal to a token of the text, in code-point order."""
+    return F.array_sort(F.array_intersect(F.coalesce(tokens(text), F.array()), F.lit(terms)))
 
 
-def top_terms_daily(posts: DataFrame, terms: DataFrame, n: int = 5) -> DataFrame:
-    """Per UTC day, the tracked terms matched by the most distinct posts, ties kept."""
+def top_terms_daily(posts: DataFrame, terms: list[str], n: int = 5) -> DataFrame:
+    """Per UTC day, the tracked terms matched by the most distinct posts, ties kept.
+
+    Each post's tokens are intersected with the term list first, so only
+    matches are exploded; the day/term counts are partial aggregates and the
+    rank limit is applied per day before the final shuffle.
+    """
     dated = posts.where(F.col("id").isNotNull()).select(
-        "id", "text", F.to_date(parsed_time("created_at")).alias("day")
-    ).where(F.col("day").isNotNull())
-    hits = term_matches(dated, terms, ["id", "day"])
+        "id", F.to_date(parsed_time("created_at")).alias("day"),
+        F.explode(matched_terms(terms)).alias("term"),
+    )
+    hits = dated.where(F.col("day").isNotNull())
     counts = hits.groupBy("day", "term").agg(F.countDistinct("id").alias("posts"))
     w = Window.partitionBy("day").orderBy(F.col("posts").desc())
     return (

@@ -65,7 +65,7 @@ def mention_influence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_terms_daily(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    terms = S.tracked_terms(table(spark, root, "track_terms"))
+    terms = S.collect_terms(table(spark, root, "track_terms"))
     return S.top_terms_daily(_raw(spark, root), terms, n)
 
 

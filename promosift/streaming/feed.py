@@ -13,16 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promosift.functions.patterns import tokens
 from promosift.functions.records import compact_columns, stream_record_columns
 from promosift.functions.timefmt import parsed_time
 from promosift.operators.deals import extract_deals
+from promosift.operators.search import collect_terms, matched_terms
 from promosift.schemas import FEED_MESSAGE, RAW_JSON_LINE
-from promosift.session import collect_bounded
-
-# Tracked terms are inlined into the plan as one literal array.
-MAX_TRACK_TERMS = 100_000
-
 
 def feed_source(spark: SparkSession, folder: str, table: str | None = None, max_files: int | None = None) -> DataFrame:
     """A streaming frame over Parquet files of feed messages landing in ``folder``.
@@ -97,19 +92,9 @@ def quarantine(messages: DataFrame) -> DataFrame:
     )
 
 
-def track_terms(spark_terms: DataFrame, col: str = "term") -> list[str]:
+def track_terms(terms: DataFrame, col: str = "term") -> list[str]:
     """Tracked terms lower-cased with repeats merged (a small, size-checked list)."""
-    rows = collect_bounded(
-        spark_terms.select(F.lower(F.col(col)).alias("t")).where(F.col("t").isNotNull()).distinct(),
-        MAX_TRACK_TERMS,
-        "track terms",
-    )
-    return sorted(r[0] for r in rows)
-
-
-def matched_terms(terms: list[str], text="text") -> Column:
-    """Distinct tracked terms equal to a token of the text, in code-point order."""
-    return F.array_sort(F.array_intersect(F.coalesce(tokens(text), F.array()), F.lit(terms)))
+    return collect_terms(terms, col)
 
 
 def track_filter(posts_df: DataFrame, terms: list[str]) -> DataFrame:

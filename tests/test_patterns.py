@@ -140,7 +140,11 @@ def test_brand_and_product_rules(spark):
     assert nulls[-1][0] is None
 
 
-def test_lexicon_pattern_escapes_literals():
-    pat = E.lexicon_pattern(["a.b", "C++", "x"])
-    assert pat.index("a\\.b") < pat.index("x")
-    assert "C\\+\\+" in pat
+def test_lexicon_pattern_escapes_literals_and_prefers_longer_terms():
+    import re
+
+    pat = E.lexicon_pattern(["a.b", "C++", "x", "ab", "abc", "abd"])
+    assert "\\." in pat and "C\\+\\+" in pat
+    # The JVM pattern uses only syntax Python's engine reads the same way.
+    rx = re.compile(pat)
+    assert [m.group(0) for m in rx.finditer("abc abd ab abx a.b C++ x")] == ["abc", "abd", "ab", "a.b", "C++", "x"]

@@ -12,7 +12,6 @@ from promosift.plans import loading as L
 from promosift.plans import posts as P
 from promosift.plans import search as S
 from promosift.plans import store as St
-from promosift.functions.timefmt import parsed_time
 from promosift.session import table, work_path
 
 
