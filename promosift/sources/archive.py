@@ -9,8 +9,8 @@ archives sit under a root folder as ``<root>/<archive>/<member>``.
   takes ``archive`` and ``member`` from each file's path.  ``months`` turns
   into path globs, so only the chosen months' folders are listed and read.
 * ``scan_tar_archives`` expands tar files named in a manifest without
-  unpacking them first: archives are spread over tasks and each task streams
-  its tar and bz2 members in bounded batches.
+  unpacking them first: archives are indexed, then their members are spread
+  over tasks, and each task decompresses its members in bounded chunks.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promosift.schemas import POST_FIELDS, RAW_JSON_LINE, RAW_POST_COLUMNS
-from promosift.session import ship_package
+from promosift.session import checkpointed, ship_package
 
 CORRUPT = "_corrupt_record"
 # archive folder, then a member path YYYY/MM/DD/HH/<file>.
@@ -132,8 +132,21 @@ def _member_lines(fileobj, compressed: bool) -> Iterator[str]:
         yield tail.decode("utf-8", errors="replace")
 
 
-def _expand(folder: str):
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+TAR_MEMBER = T.StructType([
+    T.StructField("archive", T.StringType()),
+    T.StructField("member", T.StringType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("size", T.LongType()),
+])
+
+
+def _index(folder: str):
+    """Per archive, the member names with the byte offset and size of their data.
+
+    A plain tar is walked header by header, seeking over member data, so the
+    index costs one 512-byte read per member whatever the archive's size.
+    """
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
         fsys, base = filesystem(folder)
@@ -142,38 +155,75 @@ def _expand(folder: str):
                 path = posixpath.join(base, name)
                 if fsys.get_file_info(path).type != pafs.FileType.File:
                     continue
-                buf = {"archive": [], "member": [], "line": []}
-                with fsys.open_input_stream(path) as stream_in, \
-                        tarfile.open(fileobj=stream_in, mode="r|*") as tar:
+                rows = {"archive": [], "member": [], "offset": [], "size": []}
+                with fsys.open_input_file(path) as f, tarfile.open(fileobj=f, mode="r:") as tar:
                     for info in tar:
-                        if not info.isfile():
-                            continue
-                        member = tar.extractfile(info)
-                        for text in _member_lines(member, info.name.endswith(".bz2")):
-                            buf["archive"].append(name)
-                            buf["member"].append(info.name)
-                            buf["line"].append(text)
-                            if len(buf["line"]) >= TAR_BATCH_LINES:
-                                yield pd.DataFrame(buf)
-                                buf = {"archive": [], "member": [], "line": []}
-                if buf["line"]:
-                    yield pd.DataFrame(buf)
-
-    return expand
+                        if info.isfile():
+                            rows["archive"].append(name)
+                            rows["member"].append(info.name)
+                            rows["offset"].append(info.offset_data)
+                            rows["size"].append(info.size)
+                yield pd.DataFrame(rows)
+
+    return index
+
+
+class _Slice:
+    """A read-only window of ``size`` bytes starting at ``offset`` of a file."""
+
+    def __init__(self, f, offset: int, size: int):
+        f.seek(offset)
+        self.f, self.left = f, size
+
+    def read(self, n: int) -> bytes:
+        if self.left <= 0:
+            return b""
+        data = self.f.read(min(n, self.left))
+        self.left -= len(data)
+        return data
+
+
+def _read_members(folder: str):
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fsys, base = filesystem(folder)
+        for members in batches:
+            buf = {"archive": [], "member": [], "line": []}
+            for name, member, offset, size in members.itertuples(index=False):
+                with fsys.open_input_file(posixpath.join(base, name)) as f:
+                    for text in _member_lines(_Slice(f, offset, size), member.endswith(".bz2")):
+                        buf["archive"].append(name)
+                        buf["member"].append(member)
+                        buf["line"].append(text)
+                        if len(buf["line"]) >= TAR_BATCH_LINES:
+                            yield pd.DataFrame(buf)
+                            buf = {"archive": [], "member": [], "line": []}
+            if buf["line"]:
+                yield pd.DataFrame(buf)
+
+    return read
+
+
+def tar_members(manifest: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
+    """archive, member, offset, size for every member of the archives a manifest names."""
+    spark = manifest.sparkSession
+    ship_package(spark)
+    n = tasks or spark.sparkContext.defaultParallelism
+    return manifest_names(manifest).repartition(n).mapInPandas(_index(folder), TAR_MEMBER)
 
 
 def scan_tar_archives(manifest: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
     """One row per JSON line of every archive the manifest names: archive, member, line.
 
-    Archive names are spread round-robin over ``tasks`` partitions (default:
-    the session's default parallelism), so each task streams whole archives
-    and no archive is split.  Archives named but absent give no rows.
+    Two stages, so one very large archive never lands on a single task:
+    the archives are indexed (member offsets and sizes), then the members
+    are spread round-robin over ``tasks`` partitions (default: the session's
+    default parallelism) and each task seeks to its members and decompresses
+    them in bounded chunks.  Archives named but absent give no rows.
     """
     spark = manifest.sparkSession
-    ship_package(spark)
-    names = manifest_names(manifest)
     n = tasks or spark.sparkContext.defaultParallelism
-    return names.repartition(n).mapInPandas(_expand(folder), TAR_LINE)
+    members = checkpointed(tar_members(manifest, folder, n))
+    return members.repartition(n).mapInPandas(_read_members(folder), TAR_LINE)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
