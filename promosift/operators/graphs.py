@@ -95,7 +95,7 @@ def mention_edges(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, max_iter: int = 400) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 400) -> DataFrame:
     """Stationary weighted PageRank with uniform teleport; ranks sum to one.
 
     Nodes without out-edges spread their rank evenly over all nodes.  Both

@@ -73,11 +73,15 @@ def capture_to_json(spark: SparkSession, records: DataFrame, cap: int = SK.CAPTU
     return spark.read.schema(STREAM_RECORD).json(out)
 
 
-def captured_records(spark: SparkSession, root: str) -> DataFrame:
-    """The capture: tracked posts as nine-field records in JSON files of at most 1,001."""
+def captured_records(spark: SparkSession, root: str, quota: int | None = None) -> DataFrame:
+    """The capture: tracked posts as nine-field records in JSON files of at most 1,001.
+
+    With a ``quota`` the stream carries a streaming limit, so no more than
+    ``quota`` records are ever written.
+    """
     posts = FD.posts(_feed(spark, root))
-    hits = FD.track_filter(posts, _terms(spark, root))
-    return capture_to_json(spark, hits.select(*stream_record_columns()))
+    hits = FD.track_filter(posts, _terms(spark, root)).select(*stream_record_columns())
+    return capture_to_json(spark, hits.limit(quota) if quota else hits)
 
 
 def rolling_json_records(spark: SparkSession, root: str, cap: int = SK.CAPTURE_FILE_RECORDS) -> DataFrame:
@@ -85,9 +89,21 @@ def rolling_json_records(spark: SparkSession, root: str, cap: int = SK.CAPTURE_F
     return capture_to_json(spark, FD.records(_feed(spark, root)), cap)
 
 
-def bounded_capture(spark: SparkSession, root: str, quota: int = DEFAULT_QUOTA) -> DataFrame:
-    """Records until the quota is written, then the capture stops."""
-    return capture_to_json(spark, FD.records(_feed(spark, root)).limit(quota))
+def bounded_capture(spark: SparkSession, root: str, quota: int = DEFAULT_QUOTA,
+                    continuous: bool = False) -> DataFrame:
+    """Records until the quota is written, then the capture stops.
+
+    By default everything that has arrived is processed (``availableNow``);
+    with ``continuous`` the capture keeps polling the feed and is stopped as
+    soon as the quota has been written.
+    """
+    records = SK.counted(FD.records(_feed(spark, root)).limit(quota))
+    if not continuous:
+        return capture_to_json(spark, records)
+    out, ckpt = work_path(spark, "capture"), work_path(spark, "capture-checkpoint")
+    query = SK.json_lines_writer(records, out, ckpt).trigger(processingTime="1 second").start()
+    SK.stop_at_quota(query, quota)
+    return spark.read.schema(STREAM_RECORD).json(out)
 
 
 def first_arrivals(spark: SparkSession, root: str) -> DataFrame:

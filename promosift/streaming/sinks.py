@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Records per output file of a capture, as the capture tool has always used.
@@ -18,26 +21,40 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return q
 
 
-def stop_at_quota(query: StreamingQuery, quota: int, poll_seconds: float = 1.0) -> int:
-    """Stop ``query`` once its sink has received ``quota`` rows; return the rows seen.
+QUOTA_METRIC = "capture"
+
+
+def counted(records: DataFrame, name: str = QUOTA_METRIC) -> DataFrame:
+    """Attach a per-batch row count to a stream; it shows up in query progress."""
+    return records.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
+def stop_at_quota(query: StreamingQuery, quota: int, name: str = QUOTA_METRIC,
+                  poll_seconds: float = 1.0, timeout_seconds: float | None = None) -> int:
+    """Stop ``query`` once ``quota`` rows have passed its ``counted`` metric.
 
     The plan itself carries a streaming ``limit(quota)``, so no more than
     ``quota`` rows are ever written; this only ends a continuously running
-    capture once nothing more can be written.
+    capture once nothing more can be written.  Returns the rows counted.
     """
-    written = 0
+    started = time.monotonic()
+    counted_rows = 0
     seen = set()
     while query.isActive:
         for p in query.recentProgress:
-            key = p.get("batchId")
-            if key not in seen:
-                seen.add(key)
-                written += int(p.get("sink", {}).get("numOutputRows", 0) or 0)
-        if written >= quota:
+            if p.get("batchId") in seen:
+                continue
+            seen.add(p.get("batchId"))
+            metric = (p.get("observedMetrics") or {}).get(name)
+            if metric is not None:
+                counted_rows += int(metric["rows"])
+        if counted_rows >= quota or (
+            timeout_seconds is not None and time.monotonic() - started > timeout_seconds
+        ):
             query.stop()
             break
         query.awaitTermination(poll_seconds)
-    return written
+    return counted_rows
 
 
 def json_lines_writer(records: DataFrame, out: str, checkpoint: str,

@@ -132,3 +132,13 @@ def test_capture_resumes_without_loss_or_repeats(spark, sf001, feed):
     got = rows(spark.read.schema(STREAM_RECORD).json(out))
     want = [brute.feed_record(o) for _, _, o in posts if set(brute.tokens(o.get("text"))) & set(terms)]
     _same(got, want)
+
+
+def test_continuous_capture_is_stopped_at_the_quota(spark, sf001):
+    out, ckpt = work_path(spark, "quota-out"), work_path(spark, "quota-ckpt")
+    records = SK.counted(FD.records(FD.feed_source(spark, sf001, FJ.FEED_TABLE)).limit(250))
+    query = SK.json_lines_writer(records, out, ckpt).trigger(processingTime="1 second").start()
+    seen = SK.stop_at_quota(query, 250, poll_seconds=0.5, timeout_seconds=120)
+    assert not query.isActive
+    assert seen == 250
+    assert spark.read.schema(STREAM_RECORD).json(out).count() == 250
