@@ -120,24 +120,26 @@ def first_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return FD.first_arrivals(latest)
 
 
-HOURLY = T.StructType([
-    T.StructField("hour_start", T.TimestampType()),
-    T.StructField("term", T.StringType()),
-    T.StructField("posts", T.LongType()),
-])
-
-
 def hourly_track_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct posts per UTC hour of posting and tracked term, late posts included."""
+    """Distinct posts per UTC hour of posting and tracked term, late posts included.
+
+    The stream keeps, per post id and arrival window, its first copy's date
+    and text (state bounded by arrival time, as for first arrivals); the
+    counts are taken over the first copy of every post, so redelivered or
+    altered copies never count twice and late posts land in their own hour.
+    """
     posts = FD.posts(_feed(spark, root), keep=["seq", "received_at"])
-    counts = FD.hourly_term_counts(posts, _terms(spark, root))
+    windows = FD.arrival_windows(posts, carry=["created_at", "text"])
     changes = work_path(spark, "hourly-terms")
     SK.run_available(
-        counts.writeStream.outputMode("update")
+        windows.writeStream.outputMode("update")
         .option("checkpointLocation", work_path(spark, "hourly-terms-checkpoint"))
         .foreachBatch(lambda df, bid: FD.write_changelog(df, bid, changes))
     )
-    return FD.latest_by_key(FD.read_changelog(spark, changes, HOURLY), ["hour_start", "term"])
+    schema = FD.arrival_schema([T.StructField("created_at", T.StringType()),
+                                T.StructField("text", T.StringType())])
+    latest = FD.latest_by_key(FD.read_changelog(spark, changes, schema), ["id_str", "window_start"])
+    return FD.hourly_term_counts(FD.first_arrivals(latest), _terms(spark, root))
 
 
 def _stream_deals(spark: SparkSession, root: str) -> DataFrame:

@@ -112,56 +112,65 @@ FIRST_ARRIVAL = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("copies", T.LongType()),
 ])
-ARRIVAL_WINDOWS = T.StructType([
-    T.StructField("id_str", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("first", T.StructType([
-        T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
-    ])),
-    T.StructField("copies", T.LongType()),
-])
+def arrival_schema(carry: list[T.StructField] | tuple = ()) -> T.StructType:
+    """Schema of ``arrival_windows`` rows; ``carry`` are extra fields of the first copy."""
+    first = T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()), *carry,
+    ])
+    return T.StructType([
+        T.StructField("id_str", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("first", first),
+        T.StructField("copies", T.LongType()),
+    ])
 
 
-def arrival_windows(posts_df: DataFrame, window: str = "1 day", delay: str = "1 hour") -> DataFrame:
+ARRIVAL_WINDOWS = arrival_schema()
+
+
+def arrival_windows(posts_df: DataFrame, window: str = "1 day", delay: str = "1 hour",
+                    carry: list[str] | tuple = ()) -> DataFrame:
     """Per post id and arrival window: first arrival (smallest seq) and copies.
 
     A tumbling window on the arrival time keys the state, and the watermark
     (``delay`` behind the newest arrival) drops a window's ids once it
     closes, so the remembered ids are bounded by arrival time.  Copies that
     straddle windows give one row per window; ``first_arrivals`` merges them
-    exactly.  Output mode is update.
+    exactly.  ``carry`` names columns kept from the first copy.  Output mode
+    is update.
     """
     return (
-        posts_df.select("id_str", "seq", "received_at")
+        posts_df.select("id_str", "seq", "received_at", *carry)
         .withWatermark("received_at", delay)
         .groupBy("id_str", F.window("received_at", window).alias("w"))
-        .agg(F.min(F.struct("seq", "received_at")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min(F.struct("seq", "received_at", *carry)).alias("first"),
+             F.count(F.lit(1)).alias("copies"))
         .select("id_str", F.col("w.start").alias("window_start"), "first", "copies")
     )
 
 
 def first_arrivals(windows: DataFrame) -> DataFrame:
-    """Merge per-window rows into one row per id: first seq and time, all copies."""
+    """Merge per-window rows into one row per id: the first copy's fields, all copies."""
     return windows.groupBy("id_str").agg(
         F.min("first").alias("first"), F.sum("copies").alias("copies")
-    ).select("id_str", "first.seq", "first.received_at", "copies")
+    ).select("id_str", "first.*", "copies")
 
 
-def hourly_term_counts(posts_df: DataFrame, terms: list[str], lateness: str = "7 hours") -> DataFrame:
-    """Distinct posts per UTC hour of posting and tracked term (update mode).
+def hourly_term_counts(first_posts: DataFrame, terms: list[str]) -> DataFrame:
+    """Distinct posts per UTC hour of posting and tracked term.
 
-    One watermark on the post time drives both stateful steps: redelivered
-    copies carry the same post time, so first-copy de-duplication within the
-    watermark drops them, and hourly windows accept posts up to ``lateness``
-    behind the newest post time before their state is dropped.
+    ``first_posts`` holds one row per post id (its first copy) with
+    ``created_at`` and ``text``; posts whose date cannot be read are left
+    out.  Each post's tokens are intersected with the terms before the
+    explode, and the counts are partial aggregates.
     """
-    dated = posts_df.withColumn("ts", parsed_time("created_at")).where(F.col("ts").isNotNull())
-    distinct_posts = dated.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["id_str"])
-    hits = track_filter(distinct_posts, terms).select("ts", F.explode("matched").alias("term"))
+    dated = first_posts.select(
+        F.date_trunc("hour", parsed_time("created_at")).alias("hour_start"),
+        F.explode(matched_terms(terms)).alias("term"),
+    )
     return (
-        hits.groupBy(F.window("ts", "1 hour").alias("w"), "term")
-        .agg(F.count(F.lit(1)).alias("posts"))
-        .select(F.col("w.start").alias("hour_start"), "term", "posts")
+        dated.where(F.col("hour_start").isNotNull())
+        .groupBy("hour_start", "term").agg(F.count(F.lit(1)).alias("posts"))
     )
 
 

@@ -142,3 +142,19 @@ def test_continuous_capture_is_stopped_at_the_quota(spark, sf001):
     assert not query.isActive
     assert seen == 250
     assert spark.read.schema(STREAM_RECORD).json(out).count() == 250
+
+
+def test_hourly_counts_take_the_first_copy_of_altered_posts(spark, odd):
+    # The odd feed repeats some post ids with different dates and texts.
+    msgs = duckdb.sql(f"select seq, received_at, value from '{odd}/stream_messages.parquet'").fetchall()
+    terms = {t.lower() for (t,) in duckdb.sql(f"select term from '{odd}/track_terms.parquet'").fetchall()}
+    seen, hourly = set(), collections.Counter()
+    for seq, _, o in sorted(brute.feed_posts(msgs), key=lambda p: p[0]):
+        if o["id_str"] in seen:
+            continue
+        seen.add(o["id_str"])
+        ts = brute.parse_created_at(o.get("created_at"))
+        if ts is not None:
+            for t in set(brute.tokens(o.get("text"))) & terms:
+                hourly[(ts.replace(minute=0, second=0, microsecond=0), t)] += 1
+    _same(rows(FJ.hourly_track_counts(spark, odd)), [(h, t, c) for (h, t), c in hourly.items()])
