@@ -79,16 +79,20 @@ def mention_edges(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Edge weight = number of posts of ``src`` mentioning ``dst``; self
     mentions are dropped.  Nodes are every author and mentioned handle.
+    The mentioned handles are extracted before posts are de-duplicated by
+    id, so only ids, authors and short handle lists are shuffled, never the
+    texts.
     """
+    handles = F.array_distinct(F.filter(tokens("text"), lambda t: t.startswith("@")))
     posts = (
         raw.where(F.col("user.screen_name").isNotNull() & F.col("id").isNotNull())
-        .select("id", F.lower(F.col("user.screen_name")).alias("src"), "text")
+        .select("id", F.lower(F.col("user.screen_name")).alias("src"),
+                F.coalesce(handles, F.array()).alias("handles"))
         .dropDuplicates(["id"])
     )
-    handles = F.array_distinct(F.filter(tokens("text"), lambda t: t.startswith("@")))
-    mentions = posts.select(
-        "id", "src", F.explode(F.coalesce(handles, F.array())).alias("tok")
-    ).select("src", F.substring("tok", 2, 1 << 20).alias("dst")).where(F.col("src") != F.col("dst"))
+    mentions = posts.select("src", F.explode("handles").alias("tok")).select(
+        "src", F.substring("tok", 2, 1 << 20).alias("dst")
+    ).where(F.col("src") != F.col("dst"))
     edges = mentions.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     nodes = posts.select(F.col("src").alias("node")).union(mentions.select(F.col("dst").alias("node"))).distinct()
     return edges, nodes
