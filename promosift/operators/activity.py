@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promosift.functions.timefmt import folder_month, folder_year
+from promosift.operators.rows import one_per_key
 from promosift.session import bounded_broadcast
 
 # A repost's own text starts 'RT @handle:' naming the source account.
@@ -30,8 +31,8 @@ def repost_counts(raw: DataFrame) -> DataFrame:
             F.lower(F.regexp_extract("text", REPOST_PREFIX, 1)).alias("source_handle"),
             F.lower(F.col("user.screen_name")).alias("reposter"),
         )
-        .dropDuplicates(["id"])
     )
+    reposts = one_per_key(reposts, "id")
     return reposts.groupBy("source_handle").agg(
         F.count(F.lit(1)).alias("reposts"), F.countDistinct("reposter").alias("reposters")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promosift.functions.patterns import tokens
+from promosift.operators.rows import one_per_key
 from promosift.session import checkpointed
 
 # Iterations between checkpoints of an iterative job.
@@ -88,8 +89,8 @@ def mention_edges(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         raw.where(F.col("user.screen_name").isNotNull() & F.col("id").isNotNull())
         .select("id", F.lower(F.col("user.screen_name")).alias("src"),
                 F.coalesce(handles, F.array()).alias("handles"))
-        .dropDuplicates(["id"])
     )
+    posts = one_per_key(posts, "id")
     mentions = posts.select("src", F.explode("handles").alias("tok")).select(
         "src", F.substring("tok", 2, 1 << 20).alias("dst")
     ).where(F.col("src") != F.col("dst"))

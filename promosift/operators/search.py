@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from promosift.functions.patterns import tokens
 from promosift.functions.records import author_line, full_text
 from promosift.functions.timefmt import parsed_time
+from promosift.operators.rows import one_per_key
 from promosift.session import checkpointed, collect_bounded
 
 
 def _distinct_posts(df: DataFrame) -> DataFrame:
-    """One row per non-null id (repeated lines of a post are exact copies)."""
-    return df.where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    """One row per non-null id; among differing copies the most complete wins."""
+    return one_per_key(df, "id")
 
 
 def has_all_words(words: list[str], text="text") -> Column:
@@ -80,7 +81,7 @@ def newest_distinct(df: DataFrame, n: int, ts: str = "ts", key: str = "id") -> D
     k = 2 * n
     while True:
         cand = checkpointed(rows.orderBy(*order).limit(k))
-        distinct = cand.dropDuplicates([key])
+        distinct = one_per_key(cand, key)
         if cand.count() < k or distinct.count() >= n:
             return distinct.orderBy(*order).limit(n)
         k *= 4

@@ -195,9 +195,10 @@ SELECT id, struct_extract("user", 'name') || ':' || text AS line FROM raw_posts
 
 NEWEST_POSTS_SQL = f"""
 SELECT id, ts, username, text FROM (
-  SELECT DISTINCT ON (id) id, {PARSED_CREATED_AT_SQL} AS ts,
-         struct_extract("user", 'name') AS username, text
-  FROM raw_posts WHERE id IS NOT NULL)
+  SELECT DISTINCT ON (id) * FROM (
+    SELECT id, {PARSED_CREATED_AT_SQL} AS ts, struct_extract("user", 'name') AS username, text
+    FROM raw_posts WHERE id IS NOT NULL)
+  ORDER BY id, ts IS NULL, username IS NULL, text IS NULL, ts, username, text)
 ORDER BY ts DESC NULLS LAST, id DESC
 LIMIT 100
 """
@@ -254,12 +255,14 @@ FROM listed l FULL OUTER JOIN unpacked u ON l.archive = u.archive
 
 REPOST_SOURCES_SQL = """
 SELECT source_handle, count(*) AS reposts, count(DISTINCT reposter) AS reposters FROM (
-  SELECT DISTINCT ON (id) id,
-         lower(regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1)) AS source_handle,
-         lower(struct_extract("user", 'screen_name')) AS reposter
-  FROM raw_posts
-  WHERE retweeted_status IS NOT NULL AND id IS NOT NULL
-    AND regexp_matches(text, '^RT @[A-Za-z0-9_]+:'))
+  SELECT DISTINCT ON (id) * FROM (
+    SELECT id,
+           lower(regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1)) AS source_handle,
+           lower(struct_extract("user", 'screen_name')) AS reposter
+    FROM raw_posts
+    WHERE retweeted_status IS NOT NULL AND id IS NOT NULL
+      AND regexp_matches(text, '^RT @[A-Za-z0-9_]+:'))
+  ORDER BY id, source_handle IS NULL, reposter IS NULL, source_handle, reposter)
 GROUP BY source_handle
 """
 

@@ -77,13 +77,17 @@ PARSED_CREATED_AT_SQL = (
 )
 TOKENS_SQL = "regexp_extract_all(lower(text), '[@#]?[a-z0-9_]+')"
 
+# Copies of one post id that differ: the most complete copy is kept (null
+# flags column by column, then the smallest values), as the jobs do.
 KEYWORD_POSTS_SQL = f"""
-SELECT DISTINCT ON (id) id, {PARSED_CREATED_AT_SQL} AS ts,
-       struct_extract("user", 'name') || ':' || text AS line
-FROM raw_posts
-WHERE id IS NOT NULL AND lang = 'en'
-  AND list_contains({TOKENS_SQL}, 'data')
-  AND list_contains({TOKENS_SQL}, 'engineering')
+SELECT DISTINCT ON (id) * FROM (
+  SELECT id, {PARSED_CREATED_AT_SQL} AS ts,
+         struct_extract("user", 'name') || ':' || text AS line
+  FROM raw_posts
+  WHERE id IS NOT NULL AND lang = 'en'
+    AND list_contains({TOKENS_SQL}, 'data')
+    AND list_contains({TOKENS_SQL}, 'engineering'))
+ORDER BY id, ts IS NULL, line IS NULL, ts, line
 """
 
 LATEST_KEYWORD_POSTS_SQL = f"""
@@ -91,13 +95,15 @@ SELECT * FROM ({KEYWORD_POSTS_SQL}) ORDER BY ts DESC NULLS LAST, id DESC LIMIT 1
 """
 
 MENTION_POSTS_SQL = f"""
-SELECT DISTINCT ON (id) id, {PARSED_CREATED_AT_SQL} AS ts, text,
-       struct_extract("user", 'screen_name') AS screen_name
-FROM raw_posts
-WHERE id IS NOT NULL
-  AND list_contains({TOKENS_SQL}, '@dealdashhq')
-  AND {PARSED_CREATED_AT_SQL} >= TIMESTAMP '2025-10-02 00:00:00'
-  AND {PARSED_CREATED_AT_SQL} < TIMESTAMP '2025-11-01 00:00:00'
+SELECT DISTINCT ON (id) * FROM (
+  SELECT id, {PARSED_CREATED_AT_SQL} AS ts, text,
+         struct_extract("user", 'screen_name') AS screen_name
+  FROM raw_posts
+  WHERE id IS NOT NULL
+    AND list_contains({TOKENS_SQL}, '@dealdashhq')
+    AND {PARSED_CREATED_AT_SQL} >= TIMESTAMP '2025-10-02 00:00:00'
+    AND {PARSED_CREATED_AT_SQL} < TIMESTAMP '2025-11-01 00:00:00')
+ORDER BY id, ts IS NULL, text IS NULL, screen_name IS NULL, ts, text, screen_name
 """
 
 LATEST_MENTION_POSTS_SQL = f"""
@@ -110,14 +116,16 @@ FROM ({MENTION_POSTS_SQL}) GROUP BY 1
 """
 
 DOLLAR_SIGN_POSTS_SQL = f"""
-SELECT DISTINCT ON (id) id, {PARSED_CREATED_AT_SQL} AS ts,
-       concat_ws(chr(10),
-         coalesce(
-           coalesce(retweeted_status.extended_tweet.full_text, retweeted_status.text),
-           coalesce(extended_tweet.full_text, text)),
-         coalesce(quoted_status.extended_tweet.full_text, quoted_status.text)) AS full_text
-FROM raw_posts
-WHERE id IS NOT NULL AND contains(text, '$')
+SELECT DISTINCT ON (id) * FROM (
+  SELECT id, {PARSED_CREATED_AT_SQL} AS ts,
+         concat_ws(chr(10),
+           coalesce(
+             coalesce(retweeted_status.extended_tweet.full_text, retweeted_status.text),
+             coalesce(extended_tweet.full_text, text)),
+           coalesce(quoted_status.extended_tweet.full_text, quoted_status.text)) AS full_text
+  FROM raw_posts
+  WHERE id IS NOT NULL AND contains(text, '$'))
+ORDER BY id, ts IS NULL, full_text IS NULL, ts, full_text
 """
 
 TOP_TERMS_DAILY_SQL = f"""

@@ -106,3 +106,14 @@ def test_newest_distinct_grows_until_enough_distinct_ids(spark):
     got = [tuple(r) for r in newest_distinct(df, 3).collect()]
     assert got == [(9, 100), (8, 90), (7, 90)]
     assert [r.id for r in newest_distinct(df, 10).collect()] == [9, 8, 7, 6, 1]
+
+
+def test_one_row_per_key_prefers_the_most_complete_copy(spark):
+    from promosift.operators.rows import one_per_key
+
+    # Made-up copies of one post: one lost its time, one lost its author.
+    rows = [(1, None, "a", "x"), (1, 5, None, "x"), (1, 5, "a", "x"), (2, None, None, "y"), (None, 1, "b", "z")]
+    df = spark.createDataFrame(rows, "id long, ts long, who string, text string")
+    for parts in (1, 3, 7):
+        got = sorted(tuple(r) for r in one_per_key(df.repartition(parts), "id").collect())
+        assert got == [(1, 5, "a", "x"), (2, None, None, "y")]
