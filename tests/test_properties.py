@@ -41,3 +41,20 @@ def test_partitioning_does_not_change_results(spark, tables, parts):
         base = _bag(job(raw, deals))
         moved = _bag(job(raw.repartition(parts), deals.repartition(parts)))
         assert moved == base, name
+
+
+def test_broadcast_only_when_size_is_proven(spark):
+    from promosift.session import bounded_broadcast, collect_bounded
+
+    small = spark.range(3).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k")
+    facts = spark.range(100).withColumnRenamed("id", "k")
+
+    def plan(dim):
+        return facts.join(dim, "k", "left_semi")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "broadcast" in plan(bounded_broadcast(small, max_rows=10)).lower()
+    assert "broadcast" not in plan(bounded_broadcast(big, max_rows=10)).lower()
+    assert len(collect_bounded(small, 10, "small table")) == 3
+    with pytest.raises(ValueError):
+        collect_bounded(big, 10, "big table")
