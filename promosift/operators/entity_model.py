@@ -5,14 +5,15 @@ The model backend of entity tagging takes any loader that returns a callable
 model so the backend can run without an external model library:
 
 * Training (a Spark job): posts tagged by the dictionary tagger supply, for
-  every word, how often it occurs inside an entity of each label and how
-  often it occurs in a capitalised span outside any entity ('O').  The
-  counts are aggregated per word (map-side combined) and written as a small
-  Parquet table; rare words are dropped.
+  every word, how often it begins an entity of each label (``B-label``),
+  continues one (``I-label``) or occurs in a capitalised span outside any
+  entity (``O``).  The counts are aggregated per word (map-side combined)
+  and written as a small Parquet table; rare words are dropped.
 * Tagging (inside an iterator pandas UDF): candidate spans are runs of
-  capitalised words; each span gets the label that maximises the summed
-  log-probability of its words' labels, and spans whose best label is 'O'
-  or whose words are all unknown are dropped.
+  capitalised words; each span's words get the tag sequence with the
+  highest summed log-probability in which ``I-label`` only follows
+  ``B-label`` or ``I-label`` of the same label (a small dynamic program),
+  and every ``B`` / ``I`` run becomes one entity.
 """
 
 from __future__ import annotations
@@ -36,20 +37,21 @@ SPAN_JVM = "(?U)" + SPAN
 
 def train_counts(tagged: DataFrame, text: str = "text", entities: str = "entities",
                  min_count: int = 2) -> DataFrame:
-    """Per word and label: occurrences inside entities, and 'O' for the rest.
+    """Per word and tag (``B-label``, ``I-label`` or ``O``): occurrences.
 
     ``tagged`` holds a text column and its entity array.  Output columns:
-    ``word``, ``label``, ``n``.
+    ``word``, ``label`` (the tag), ``n``.
     """
+    words = tagged.select(F.explode(entities).alias("e")).select(
+        F.posexplode(F.split(F.col("e.text"), " +")).alias("pos", "word"), F.col("e.label").alias("entity")
+    )
     inside = (
-        tagged.select(F.explode(entities).alias("e"))
-        .select(F.explode(F.split(F.col("e.text"), " +")).alias("word"), F.col("e.label").alias("label"))
+        words.select("word", F.concat(F.when(F.col("pos") == 0, "B-").otherwise("I-"), "entity").alias("label"))
         .groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
     )
     in_spans = (
         tagged.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(SPAN_JVM), 0)).alias("span"))
         .select(F.explode(F.split("span", " +")).alias("word"))
-        .where(F.col("word") != "&")
         .groupBy("word").agg(F.count(F.lit(1)).alias("total"))
     )
     in_any = inside.groupBy("word").agg(F.sum("n").alias("tagged"))
@@ -64,37 +66,59 @@ def train_counts(tagged: DataFrame, text: str = "text", entities: str = "entitie
     return counts.join(keep.select("word"), "word", "left_semi")
 
 
+_WORDS = re.compile(r"\S+")
+
+
 class SpanModel:
-    """Label capitalised spans by the summed log-probabilities of their words."""
+    """Tag the words of capitalised spans with B/I/O tags and read off entities."""
 
     def __init__(self, counts: dict[str, dict[str, int]], alpha: float = 0.5):
         self.counts = counts
-        self.labels = sorted({lab for by in counts.values() for lab in by} | {OUTSIDE})
+        labels = sorted({t[2:] for by in counts.values() for t in by if t != OUTSIDE})
+        self.tags = [OUTSIDE] + [f"{p}-{lab}" for lab in labels for p in ("B", "I")]
         self.alpha = alpha
 
-    def _label(self, words: list[str]):
-        known = [self.counts[w] for w in words if w in self.counts]
-        if not known:
-            return None
-        k = len(self.labels)
-        best, best_score = None, -math.inf
-        for lab in self.labels:
-            score = 0.0
-            for by in known:
-                score += math.log((by.get(lab, 0) + self.alpha) / (sum(by.values()) + self.alpha * k))
-            if score > best_score:
-                best, best_score = lab, score
-        return None if best == OUTSIDE else best
+    def _score(self, word: str, tag: str) -> float:
+        by = self.counts.get(word)
+        if by is None:
+            return 0.0
+        return math.log((by.get(tag, 0) + self.alpha) / (sum(by.values()) + self.alpha * len(self.tags)))
+
+    @staticmethod
+    def _allowed(prev: str | None, tag: str) -> bool:
+        if not tag.startswith("I-"):
+            return True
+        return prev is not None and prev != OUTSIDE and prev[2:] == tag[2:]
+
+    def _decode(self, words: list[str]) -> list[str]:
+        best = {t: (self._score(words[0], t), [t]) for t in self.tags if self._allowed(None, t)}
+        for w in words[1:]:
+            step = {}
+            for t in self.tags:
+                options = [(s, path) for p, (s, path) in best.items() if self._allowed(p, t)]
+                if options:
+                    s, path = max(options, key=lambda o: o[0])
+                    step[t] = (s + self._score(w, t), path + [t])
+            best = step
+        return max(best.values(), key=lambda o: o[0])[1]
 
     def __call__(self, texts: list[str]) -> list[list[tuple[str, str]]]:
         out = []
         for text in texts:
             ents = []
             for m in _SPAN_RE.finditer(text):
-                span = m.group(0)
-                label = self._label([w for w in span.split() if w != "&"])
-                if label is not None:
-                    ents.append((span, label))
+                spans = [(w.start() + m.start(), w.end() + m.start(), w.group(0))
+                         for w in _WORDS.finditer(m.group(0))]
+                if not any(word in self.counts for _, _, word in spans):
+                    continue
+                start = label = None
+                tags = self._decode([w for _, _, w in spans])
+                for k, tag in enumerate(tags + [OUTSIDE]):
+                    if start is not None and not tag.startswith("I-"):
+                        ents.append((text[start:spans[k - 1][1]], label))
+                        start = None
+                    if tag.startswith("B-"):
+                        start, label = spans[k][0], tag[2:]
             out.append(ents)
         return out
 

@@ -103,11 +103,17 @@ def test_model_backend_loads_once_and_keeps_row_order(spark):
 def test_span_model_labels_spans():
     from promosift.operators.entity_model import SpanModel
 
-    counts = {"Acme": {"ORG": 9, "O": 1}, "Robin": {"PERSON": 5}, "Vale": {"PERSON": 5},
-              "Sale": {"O": 20}, "Kettle": {"PRODUCT": 4, "O": 1}}
+    # Word/tag counts and texts are made up for the test.
+    counts = {"Acme": {"B-ORG": 9, "O": 1}, "Robin": {"B-PERSON": 5}, "Vale": {"I-PERSON": 5},
+              "Sale": {"O": 20}, "Kettle": {"I-PRODUCT": 4, "O": 1}, "Big": {"B-PRODUCT": 3}}
     model = SpanModel(counts)
-    got = model(["Robin Vale loves Acme. Sale now", "Big Kettle", "nothing here"])
-    assert got == [[("Robin Vale", "PERSON"), ("Acme", "ORG")], [("Big Kettle", "PRODUCT")], []]
+    got = model(["Robin Vale loves Acme. Sale now", "Big Kettle", "nothing here", "Acme Big  Kettle"])
+    assert got == [
+        [("Robin Vale", "PERSON"), ("Acme", "ORG")],
+        [("Big Kettle", "PRODUCT")],
+        [],
+        [("Acme", "ORG"), ("Big  Kettle", "PRODUCT")],
+    ]
 
 
 def test_model_job_trains_and_tags(spark, sf0001):
