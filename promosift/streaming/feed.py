@@ -9,7 +9,7 @@ stopped capture resumes from its saved offsets without loss or repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,9 +193,15 @@ def write_changelog(batch: DataFrame, batch_id: int, path: str) -> None:
 
 
 def latest_by_key(changes: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """The last update of every key in a changelog (largest ``order`` wins)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return changes.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", order)
+    """The last update of every key in a changelog (largest ``order`` wins).
+
+    ``max_by`` is a partial aggregate, so a key updated many times is reduced
+    map-side before the shuffle.  A null ``order`` loses to any value.
+    """
+    rest = [c for c in changes.columns if c not in keys and c != order]
+    rank = F.struct(F.col(order).isNotNull(), F.col(order))
+    best = changes.groupBy(*keys).agg(F.max_by(F.struct(*rest), rank).alias("__best"))
+    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in rest])
 
 
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -158,3 +158,15 @@ def test_hourly_counts_take_the_first_copy_of_altered_posts(spark, odd):
             for t in set(brute.tokens(o.get("text"))) & terms:
                 hourly[(ts.replace(minute=0, second=0, microsecond=0), t)] += 1
     _same(rows(FJ.hourly_track_counts(spark, odd)), [(h, t, c) for (h, t), c in hourly.items()])
+
+
+def test_latest_by_key_keeps_the_largest_order(spark):
+    # Made-up changelog rows: key 1 updated three times spread over
+    # partitions, key 2 once with a null order, key 3 with a null and a
+    # value, and one row without a key.
+    rows = [(1, 0, "a"), (1, 2, "c"), (1, 1, "b"), (2, None, "x"),
+            (3, None, "old"), (3, 5, "new"), (None, 4, "nokey")]
+    changes = spark.createDataFrame(rows, "k long, batch_id long, v string").repartition(3)
+    got = {(r.k, r.v) for r in FD.latest_by_key(changes, ["k"]).collect()}
+    assert got == {(1, "c"), (2, "x"), (3, "new"), (None, "nokey")}
+    assert FD.latest_by_key(changes, ["k"]).columns == ["k", "v"]
