@@ -9,9 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension table may have before it is broadcast.
-# Above this the join is left to a shuffle (sort-merge) join.
+# Largest number of rows, and of value bytes, a dimension table may have
+# before it is broadcast.  Above either the join is left to a shuffle
+# (sort-merge) join.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -58,15 +60,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most ``max_rows``
+    rows and at most ``max_bytes`` bytes of values.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large; a large table is returned
-    unhinted and the join falls back to a shuffle join.
+    One pass over at most ``max_rows + 1`` rows counts them and sums the
+    length of every value as text, so the check stays cheap even when the
+    table turns out to be large; a large table is returned unhinted and the
+    join falls back to a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(8) for c in df.columns),
+               F.lit(0))
+    n, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return F.broadcast(df) if n <= max_rows and (total or 0) <= max_bytes else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

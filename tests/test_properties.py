@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from promosift.operators import deals as D
 from promosift.operators import pricing as P
@@ -55,6 +56,9 @@ def test_broadcast_only_when_size_is_proven(spark):
 
     assert "broadcast" in plan(bounded_broadcast(small, max_rows=10)).lower()
     assert "broadcast" not in plan(bounded_broadcast(big, max_rows=10)).lower()
+    wide = small.select("k", F.repeat(F.lit("x"), 1000).alias("pad"))
+    assert "broadcast" in plan(bounded_broadcast(wide, max_rows=10, max_bytes=10_000)).lower()
+    assert "broadcast" not in plan(bounded_broadcast(wide, max_rows=10, max_bytes=2_000)).lower()
     assert len(collect_bounded(small, 10, "small table")) == 3
     with pytest.raises(ValueError):
         collect_bounded(big, 10, "big table")
