@@ -39,17 +39,24 @@ def deal_link_keys(deals: DataFrame) -> DataFrame:
     return keyed.where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int | None = None) -> DataFrame:
     """Smallest node id of each node's component in a node-key bipartite graph.
 
     Alternates two aggregations until no label changes: every key takes the
     smallest label of its nodes, every node the smallest label of its keys.
+    Labels only decrease, so the loop ends after at most the largest
+    component's diameter in steps; a given ``max_iter`` that is reached
+    first raises instead of returning unfinished labels.
     A key shared by a very large share of nodes is reduced with partial
     aggregation, and adaptive execution splits its skewed join partition.
     ``nodes`` has column ``node``; ``edges`` has ``node`` and ``key``.
     """
     labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
-    for i in range(max_iter):
+    steps = 0
+    while True:
+        if max_iter is not None and steps >= max_iter:
+            raise RuntimeError(f"components did not settle within {max_iter} steps")
+        steps += 1
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
         new = labels.join(node_min, "node", "left").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from promosift.operators import graphs as G
@@ -36,6 +37,20 @@ def test_deal_clusters_are_transitive(spark):
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)]
 
 
+def test_components_run_until_labels_settle(spark):
+    # A made-up chain 0-1-...-11 (node i and i+1 share key i): the smallest
+    # label needs one step per link, so a three-step cap cannot finish it.
+    n = 12
+    nodes = spark.createDataFrame([(i,) for i in range(n)], "node long")
+    edges = spark.createDataFrame(
+        [(i, f"k{i}") for i in range(n - 1)] + [(i + 1, f"k{i}") for i in range(n - 1)], "node long, key string"
+    )
+    got = {(r.node, r.label) for r in G.connected_components(nodes, edges).collect()}
+    assert got == {(i, 0) for i in range(n)}
+    with pytest.raises(RuntimeError):
+        G.connected_components(nodes, edges, max_iter=3)
+
+
 def _numpy_pagerank(edges, nodes, d=0.85):
     idx = {n: i for i, n in enumerate(sorted(nodes))}
     n = len(idx)
