@@ -27,7 +27,9 @@ LIST_ROWS = 400  # vectors a posting list should hold
 MOST_LISTS = 2_000
 BOUNDARY_RATIO = 1.1  # a vector joins lists whose centroid is at most this much farther
 MOST_COPIES = 3
-SEARCH_RATIO = 1.35  # a query reads lists whose centroid is at most this much farther
+SEARCH_RATIO = 1.35  # a query reads lists whose centroid is at most this much farther than its ...
+NEAR_LISTS = 4  # ... fourth nearest: a query inside a tight cluster has its own centroid at hand
+READ_FACTOR = 30  # and goes on until the lists hold this many vectors for each neighbour wanted
 BEAM = 48  # centroids that the graph walk keeps in view
 BLOCK_ROWS = 2_000  # vectors, or queries, of one list that meet in one group
 
@@ -119,17 +121,19 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
             .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
-def _assign(graph, queries: bool):
-    """Adds each vector's posting lists: those to join, or those that a query reads."""
+def _assign(graph, sizes: np.ndarray | None = None, wanted: int = 0):
+    """Adds each vector's posting lists: those to join, or, given the lists' sizes,
+    those that a query reads to see ``wanted`` vectors at least."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for a in range(0, whole.num_rows, 1_000):
                 batch = whole[a:a + 1_000]
                 vectors = _matrix(batch.column("embedding"))
-                if queries:
+                if sizes is not None:
                     top, d = graph.value.nearest(vectors)
-                    take = d <= SEARCH_RATIO * d[:, :1]
+                    nearer = np.cumsum(sizes[top], axis=1) - sizes[top]
+                    take = (d <= SEARCH_RATIO * d[:, min(NEAR_LISTS, d.shape[1]) - 1][:, None]) | (nearer < wanted)
                 else:
                     top, take = graph.value.lists_to_join(vectors)
                 row, k = np.nonzero(take)
@@ -187,8 +191,11 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10) -> Data
     graph = spark.sparkContext.broadcast(CentroidGraph.build(sample, lists))
 
     placed = "list long, vec_id long, embedding array<double>"
-    postings = checkpointed(vectors.mapInArrow(_assign(graph, False), placed))
-    probes = checkpointed(queries.mapInArrow(_assign(graph, True), placed))
+    postings = checkpointed(vectors.mapInArrow(_assign(graph), placed))
+    sizes = np.zeros(lists, np.int64)
+    for r in postings.groupBy("list").count().collect():
+        sizes[r["list"]] = r["count"]
+    probes = checkpointed(queries.mapInArrow(_assign(graph, sizes, READ_FACTOR * k), placed))
     # Long lists, and lists that many queries read, are cut into blocks that meet pairwise.
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
     cut = F.broadcast(blocks(postings, "v").join(blocks(probes, "q"), "list"))  # a row per list at most
