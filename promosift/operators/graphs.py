@@ -39,37 +39,51 @@ def deal_link_keys(deals: DataFrame) -> DataFrame:
     return keyed.where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int | None = None) -> DataFrame:
-    """Smallest node id of each node's component in a node-key bipartite graph.
-
-    Alternates two aggregations until no label changes: every key takes the
-    smallest label of its nodes, every node the smallest label of its keys.
-    Labels only decrease, so the loop ends after at most the largest
-    component's diameter in steps; a given ``max_iter`` that is reached
-    first raises instead of returning unfinished labels.
-    A key shared by a very large share of nodes is reduced with partial
-    aggregation, and adaptive execution splits its skewed join partition.
-    ``nodes`` has column ``node``; ``edges`` has ``node`` and ``key``.
+def components_of_links(links: DataFrame, max_iter: int | None = None) -> DataFrame:
+    """Columns ``node`` and ``root`` (the smallest node it is connected to) of every
+    node that occurs in ``links``, whose two columns are the ends of each link.
+
+    Alternates the large-star and small-star steps: every node points its
+    larger neighbours, then its smaller ones, at the smallest node it knows.
+    A chain of n links settles in about log n rounds.  Each step is a partial
+    aggregation and an equi-join that adaptive execution splits when skewed.
+    A given ``max_iter`` that is reached before the components settle raises.
     """
-    labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
+    a, b = links.columns
+    down = lambda df: df.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v").distinct()
+    state = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+    nodes = links.select(F.explode(F.array(a, b)).alias("node"))
+    stars = checkpointed(down(links.select(F.col(a).alias("u"), F.col(b).alias("v"))))
+    last = state(stars)
     steps = 0
-    while True:
+    while last[0]:
         if max_iter is not None and steps >= max_iter:
             raise RuntimeError(f"components did not settle within {max_iter} steps")
         steps += 1
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
-        new = labels.join(node_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        new = checkpointed(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        both = stars.union(stars.select("v", "u"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = down(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        stars = checkpointed(down(large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least)))
+        now = state(stars)
+        if now == last:
             break
-    return labels
+        last = now
+    return nodes.distinct().join(stars.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int | None = None) -> DataFrame:
+    """Smallest node id of each node's component in a node-key bipartite graph.
+
+    ``nodes`` has column ``node``; ``edges`` has ``node`` and ``key``.  Nodes
+    that share a key are linked through the key's smallest node, so a key of
+    n nodes gives n links, and keys are read and shuffled once.
+    """
+    key_min = edges.groupBy("key").agg(F.min("node").alias("first"))
+    links = edges.join(key_min, "key").where("node != first").select("node", "first").distinct()
+    roots = components_of_links(checkpointed(links), max_iter)
+    return nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("label"))
 
 
 def deal_clusters(deals: DataFrame) -> DataFrame:

@@ -51,6 +51,12 @@ def test_components_run_until_labels_settle(spark):
         G.connected_components(nodes, edges, max_iter=3)
 
 
+def test_a_long_chain_settles_in_few_steps(spark):
+    # A made-up chain of 1,000 links: labels may not travel one link per step.
+    links = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    assert G.components_of_links(links, max_iter=15).where("root = 0").count() == 1001
+
+
 def _numpy_pagerank(edges, nodes, d=0.85):
     idx = {n: i for i, n in enumerate(sorted(nodes))}
     n = len(idx)
