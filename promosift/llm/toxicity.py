@@ -30,8 +30,8 @@ SAMPLE_DOCS = 1_500
 SAMPLE_CHARS = 20_000
 LANDMARKS = 400
 OTHER_WORDS = 12_000  # words of clean sentences that the machine learns from
-# Words that mark toxic sentences: in so many documents' at least, and so much more often than in clean ones.
-LEAST_DOCS = 8
+# Words that mark toxic sentences: after so many different words at least, and so much more often than in clean ones.
+LEAST_PLACES = 8
 LEAST_RATIO = 15.0
 TOXIC_SCORE = 0.7
 
@@ -104,17 +104,18 @@ class ToxicityModel:
     """Weights of letter subsequences, and how marked words make a score."""
 
     def __init__(self, toxic: list[str], clean: list[str]):
-        # A sentence counts once, however many copies of its document there are, and
-        # a word once for each document, however often it is repeated there.
-        once = {s: (label, k) for label, texts in ((0, clean), (1, toxic)) for k, t in enumerate(texts) for s in _sentences(t)}
+        # A word counts once for each different word before it: copies of a document,
+        # however many and however altered, repeat a word in the same company.
+        once = {s: label for label, texts in ((0, clean), (1, toxic)) for t in texts for s in _sentences(t)}
         words = Words(list(once))
         n = len(words.start)
-        label, document = (np.repeat(x, np.diff(words.docs)) for x in np.array([*once.values()], np.int64).reshape(-1, 2).T)
-        pairs = np.unique(np.stack([words.place, label, document]), axis=1)
+        label = np.repeat(np.array([*once.values()], np.int64), np.diff(words.docs))
+        before = np.concatenate([np.zeros(min(1, len(label)), np.int64), words.place[:-1]])
+        pairs = np.unique(np.stack([words.place, label, before]), axis=1)
         bad, good = (np.bincount(pairs[0][pairs[1] == x], minlength=n) for x in (1, 0))
         share = (bad + 0.5) / (bad.sum() + 1) / ((good + 0.5) / (good.sum() + 1))
         long = words.stop - words.start >= 4
-        marks = np.flatnonzero(long & (bad >= LEAST_DOCS) & (share > LEAST_RATIO))
+        marks = np.flatnonzero(long & (bad >= LEAST_PLACES) & (share > LEAST_RATIO))
         marks = marks[np.argsort(-bad[marks] * np.log(share[marks]), kind="stable")][:OTHER_WORDS // 4]
         rest = np.flatnonzero(long & (good > 0) & (share < 3))
         rng = np.random.default_rng(3)
