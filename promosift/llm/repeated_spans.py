@@ -205,7 +205,7 @@ def _spans(doc, text, start) -> list[np.ndarray]:
     """Rows sorted by (doc, text, start) as spans of consecutive starts."""
     new = _changes(doc, text) | np.concatenate([[True], np.diff(start) > 1])[:len(start)]
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(start)) - 1
+    last = np.append(first, len(start))[1:] - 1
     return [doc[first], text[first], start[first].astype(np.int32), (start[last] + 1).astype(np.int32)]
 
 
