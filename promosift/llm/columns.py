@@ -3,11 +3,12 @@ arrays, whole-document chunks of bounded size, and stable folds of documents."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text that one vectorised step works on.  A longer document is a
@@ -42,3 +43,14 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     ``folds``.  A null id falls in the fold of the empty text."""
     doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(folds))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    Spark removes them once the driver has collected the tables they belong
+    to, which can take long; a job of several large steps would meanwhile keep
+    the files of all of them.  Call this after a step's checkpoint.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

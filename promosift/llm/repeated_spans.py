@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promosift.llm.columns import text_buffer
+from promosift.llm.columns import release_shuffles, text_buffer
 from promosift.llm.shingles import mix, powers
 from promosift.session import checkpointed, ship_package, table
 
@@ -324,6 +324,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     order = ["anchor", "content", "doc_id", "text_hash", "start"]
     compared = checkpointed(rows.mapInArrow(_all_stretches, stretch).repartition(n, "anchor").sortWithinPartitions(*order)
                             .mapInArrow(_compare_stretches, stretch + ", closer boolean"))
+    release_shuffles(spark)
     copies = compared.where("not closer").select("doc_id", "text_hash", "start", "stop")
     wanted = compared.where("closer").groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("anchor", "start", "stop")).alias("wanted"))  # bounded by the text's length
@@ -331,6 +332,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         _fetch, "anchor long, doc_id long, text_hash long, start int, content binary")
     ordered = checkpointed(fetched.repartition(n, "anchor").sortWithinPartitions("anchor").mapInArrow(
         _order_suffixes, _SPAN + ", suffix long"))
+    del fetched
+    release_shuffles(spark)
     frequent = ordered.where("suffix is not null").repartition(n, "suffix").sortWithinPartitions(
         "suffix", "doc_id", "text_hash", "start").mapInArrow(_repeated_suffixes, _SPAN)
     return copies.union(ordered.where("suffix is null").drop("suffix")).union(frequent)
