@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promosift.llm.columns import release_shuffles
 from promosift.llm.shingles import mix, shingle_sets
 from promosift.operators.graphs import components_of_links
 from promosift.session import bounded_broadcast, checkpointed, ship_package, table
@@ -214,6 +215,7 @@ def similar_documents(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     side = lambda x: texts.select(F.col("node").alias(x), F.col("sketch").alias("s" + x))
     links = checkpointed(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely(threshold), "a long, b long"))
 
+    release_shuffles(spark)
     groups = checkpointed(components_of_links(links))
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     grouped = groups.join(sizes, "root").select("node", F.col("root").alias("grp"), "size")
