@@ -55,14 +55,25 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {"": b""}
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, f"<u{self.width}").tobytes() for m in ["", *",.!?"]}
+
+    @staticmethod
+    def _stem(word: str) -> tuple[str, str]:
+        """The word in the form that is encoded, and a mark that follows it.  Letters
+        and marks are encoded apart, and the tokenizer lower-cases ASCII letters."""
+        stem, mark = (word[:-1], word[-1]) if word[-1] in ",.!?" and word[:-1].isalpha() else (word, "")
+        return (stem.lower() if stem.isascii() else stem), mark
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = list(set().union(*words).difference(self.known))
-        for encoding, word in zip(self.tokenizer.encode_batch(new, add_special_tokens=False), new):
-            self.known[word] = np.array(encoding.ids, f"<u{self.width}").tobytes()
+        new = {w: self._stem(w) for w in set().union(*words).difference(self.known)}
+        stems = list({stem for stem, _ in new.values()}.difference(self.known))
+        for encoding, stem in zip(self.tokenizer.encode_batch_fast(stems, add_special_tokens=False), stems):
+            self.known[stem] = np.array(encoding.ids, f"<u{self.width}").tobytes()
+        for word, (stem, mark) in new.items():
+            self.known[word] = self.known[stem] + self.marks[mark]
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
