@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,6 @@ CREATED_AT_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 # Long English display form, e.g. 'June 06 2018, 08:19:24 PM'.
 DISPLAY_PATTERN = "MMMM dd yyyy, hh:mm:ss a"
 
-_REST = 1 << 20
-
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -21,7 +21,7 @@ def _c(c) -> Column:
 
 def parsed_time(created_at="created_at") -> Column:
     """The post date as a UTC timestamp; null for junk or impossible dates."""
-    return F.try_to_timestamp(F.substring(_c(created_at), 5, _REST), F.lit(CREATED_AT_PATTERN))
+    return F.try_to_timestamp(F.substr(_c(created_at), F.lit(5)), F.lit(CREATED_AT_PATTERN))
 
 
 def display_time(ts) -> Column:
@@ -47,3 +47,10 @@ def folder_month(member="member") -> Column:
 def folder_date(member="member") -> Column:
     """Date of the archive folder (characters 1-10 of the member, 'YYYY/MM/DD')."""
     return F.try_to_date(F.substring(_c(member), 1, 10), "yyyy/MM/dd")
+
+
+def utc_instant(value) -> Column:
+    """A literal time; a ``datetime`` without a zone is read as UTC, wherever the driver runs."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")

@@ -113,7 +113,7 @@ def mention_edges(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     posts = one_per_key(posts, "id")
     mentions = posts.select("src", F.explode("handles").alias("tok")).select(
-        "src", F.substring("tok", 2, 1 << 20).alias("dst")
+        "src", F.substr("tok", F.lit(2)).alias("dst")
     ).where(F.col("src") != F.col("dst"))
     edges = mentions.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     nodes = posts.select(F.col("src").alias("node")).union(mentions.select(F.col("dst").alias("node"))).distinct()
@@ -158,6 +158,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
             last = x
             if total and change / total < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iter} steps")
     total = x.agg(F.sum("x")).collect()[0][0]
     return x.select(F.col("node").alias("handle"), (F.col("x") / F.lit(total)).alias("rank"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from promosift.functions.patterns import tokens
 from promosift.functions.records import author_line, full_text
-from promosift.functions.timefmt import parsed_time
+from promosift.functions.timefmt import parsed_time, utc_instant
 from promosift.operators.rows import one_per_key
 from promosift.session import checkpointed, collect_bounded
 
@@ -43,7 +43,7 @@ def search_keywords(posts: DataFrame, words: list[str], lang: str = "en") -> Dat
 
 
 def mention_window(as_of: dt.datetime, days: int = 30) -> tuple[Column, Column]:
-    end = F.lit(as_of).cast("timestamp")
+    end = utc_instant(as_of)
     return end - F.expr(f"INTERVAL {int(days)} DAYS"), end
 
 
@@ -121,7 +121,7 @@ def collect_terms(terms: DataFrame, col: str = "term") -> list[str]:
 
 def matched_terms(terms: list[str], text="text") -> Column:
     """Distinct tracked terms equal to a token of the text, in code-point order."""
-    return F.array_sort(F.array_intersect(F.coalesce(tokens(text), F.array()), F.lit(terms)))
+    return F.array_sort(F.array_distinct(F.filter(F.coalesce(tokens(text), F.array()), lambda t: t.isin(terms))))
 
 
 def top_terms_daily(posts: DataFrame, terms: list[str], n: int = 5) -> DataFrame:

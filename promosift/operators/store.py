@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promosift.functions.timefmt import display_time, month_start, parsed_time
+from promosift.functions.timefmt import display_time, month_start, parsed_time, utc_instant
 from promosift.schemas import STORED_DEAL_COLUMNS
 
 
@@ -83,5 +83,5 @@ def distinct_rows(deals: DataFrame) -> DataFrame:
 def fresh_rows(deals: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
     """Rows posted at or after ``as_of - days``; rows with an unreadable date stay."""
     ts = parsed_time("created_at")
-    cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
+    cutoff = utc_instant(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     return deals.where(ts.isNull() | (ts >= cutoff)).select(*STORED_DEAL_COLUMNS)

@@ -106,40 +106,30 @@ def bounded_capture(spark: SparkSession, root: str, quota: int = DEFAULT_QUOTA,
     return spark.read.schema(STREAM_RECORD).json(out)
 
 
-def first_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """One row per post id: first arrival's seq and time, and the copies delivered."""
+def _first_copies(spark: SparkSession, root: str, name: str, carry: list[T.StructField] | tuple = ()) -> DataFrame:
+    """The first copy of every post id, from per-batch rows in a changelog."""
+    changes, kept = work_path(spark, name), [f.name for f in carry]
     posts = FD.posts(_feed(spark, root), keep=["seq", "received_at"])
-    windows = FD.arrival_windows(posts)
-    changes = work_path(spark, "first-arrivals")
     SK.run_available(
-        windows.writeStream.outputMode("update")
-        .option("checkpointLocation", work_path(spark, "first-arrivals-checkpoint"))
-        .foreachBatch(lambda df, bid: FD.write_changelog(df, bid, changes))
+        posts.writeStream.option("checkpointLocation", work_path(spark, f"{name}-checkpoint"))
+        .foreachBatch(lambda df, bid: FD.write_changelog(FD.batch_arrivals(df, kept), bid, changes))
     )
-    latest = FD.latest_by_key(FD.read_changelog(spark, changes, FD.ARRIVAL_WINDOWS), ["id_str", "window_start"])
-    return FD.first_arrivals(latest)
+    return FD.first_arrivals(FD.read_changelog(spark, changes, FD.arrival_schema(carry)))
+
+
+def first_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """One row per post id: first arrival's seq and time, and the copies delivered."""
+    return _first_copies(spark, root, "first-arrivals")
 
 
 def hourly_track_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct posts per UTC hour of posting and tracked term, late posts included.
 
-    The stream keeps, per post id and arrival window, its first copy's date
-    and text (state bounded by arrival time, as for first arrivals); the
-    counts are taken over the first copy of every post, so redelivered or
+    The counts are taken over the first copy of every post, so redelivered or
     altered copies never count twice and late posts land in their own hour.
     """
-    posts = FD.posts(_feed(spark, root), keep=["seq", "received_at"])
-    windows = FD.arrival_windows(posts, carry=["created_at", "text"])
-    changes = work_path(spark, "hourly-terms")
-    SK.run_available(
-        windows.writeStream.outputMode("update")
-        .option("checkpointLocation", work_path(spark, "hourly-terms-checkpoint"))
-        .foreachBatch(lambda df, bid: FD.write_changelog(df, bid, changes))
-    )
-    schema = FD.arrival_schema([T.StructField("created_at", T.StringType()),
-                                T.StructField("text", T.StringType())])
-    latest = FD.latest_by_key(FD.read_changelog(spark, changes, schema), ["id_str", "window_start"])
-    return FD.hourly_term_counts(FD.first_arrivals(latest), _terms(spark, root))
+    carry = [T.StructField("created_at", T.StringType()), T.StructField("text", T.StringType())]
+    return FD.hourly_term_counts(_first_copies(spark, root, "hourly-terms", carry), _terms(spark, root))
 
 
 def _stream_deals(spark: SparkSession, root: str) -> DataFrame:

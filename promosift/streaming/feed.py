@@ -9,6 +9,7 @@ stopped capture resumes from its saved offsets without loss or repeats.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,20 +23,28 @@ from promosift.schemas import FEED_MESSAGE, RAW_JSON_LINE
 def feed_source(spark: SparkSession, folder: str, table: str | None = None, max_files: int | None = None) -> DataFrame:
     """A streaming frame over Parquet files of feed messages landing in ``folder``.
 
-    ``table`` restricts the source to files of that name (for a folder that
-    holds other tables too).  The schema is fixed, so no inference runs.
+    ``table`` names one table of the folder, which may be a single file or a
+    folder of part files.  The schema is fixed, so no inference runs.
     """
     r = spark.readStream.schema(FEED_MESSAGE)
     if table:
-        r = r.option("pathGlobFilter", table)
+        # As a pattern the path may name a file; a plain path must be a folder.
+        folder = f"{folder.rstrip('/')}/{table[:-1]}[{table[-1]}]"
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(folder)
 
 
 def is_object(value="value") -> Column:
-    """True when the text is one complete JSON object."""
-    return F.json_object_keys(F.col(value)).isNotNull()
+    """True when the text is one complete JSON object and nothing more.
+
+    The JSON functions stop reading after the first value.  Put into an array
+    and into an object, anything that follows the value breaks one of them.
+    """
+    v = F.col(value)
+    alone = (F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"v":'), v, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(v).isNotNull() & alone, F.lit(False))
 
 
 def has_key(key: str, value="value") -> Column:
@@ -104,54 +113,32 @@ def track_filter(posts_df: DataFrame, terms: list[str]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# First-arrival de-duplication with state bounded by arrival time.
-
-FIRST_ARRIVAL = T.StructType([
-    T.StructField("id_str", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("copies", T.LongType()),
-])
+# First-arrival de-duplication: each batch's first copies, merged when read.
+
 def arrival_schema(carry: list[T.StructField] | tuple = ()) -> T.StructType:
-    """Schema of ``arrival_windows`` rows; ``carry`` are extra fields of the first copy."""
+    """Schema of ``batch_arrivals`` rows; ``carry`` are extra fields of the first copy."""
     first = T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()), *carry,
     ])
     return T.StructType([
         T.StructField("id_str", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
         T.StructField("first", first),
         T.StructField("copies", T.LongType()),
     ])
 
 
-ARRIVAL_WINDOWS = arrival_schema()
-
+def batch_arrivals(batch: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
+    """Per post id of one micro-batch: its first arrival (smallest seq) and copies.
 
-def arrival_windows(posts_df: DataFrame, window: str = "1 day", delay: str = "1 hour",
-                    carry: list[str] | tuple = ()) -> DataFrame:
-    """Per post id and arrival window: first arrival (smallest seq) and copies.
-
-    A tumbling window on the arrival time keys the state, and the watermark
-    (``delay`` behind the newest arrival) drops a window's ids once it
-    closes, so the remembered ids are bounded by arrival time.  Copies that
-    straddle windows give one row per window; ``first_arrivals`` merges them
-    exactly.  ``carry`` names columns kept from the first copy.  Output mode
-    is update.
+    Nothing is kept between batches, so a message counts however late it comes;
+    ``first_arrivals`` merges the batches' rows.
     """
-    return (
-        posts_df.select("id_str", "seq", "received_at", *carry)
-        .withWatermark("received_at", delay)
-        .groupBy("id_str", F.window("received_at", window).alias("w"))
-        .agg(F.min(F.struct("seq", "received_at", *carry)).alias("first"),
-             F.count(F.lit(1)).alias("copies"))
-        .select("id_str", F.col("w.start").alias("window_start"), "first", "copies")
-    )
+    return batch.groupBy("id_str").agg(F.min(F.struct("seq", "received_at", *carry)).alias("first"), F.count(F.lit(1)).alias("copies"))
 
 
-def first_arrivals(windows: DataFrame) -> DataFrame:
-    """Merge per-window rows into one row per id: the first copy's fields, all copies."""
-    return windows.groupBy("id_str").agg(
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Merge the batches' rows into one row per id: the first copy's fields, all copies."""
+    return arrivals.groupBy("id_str").agg(
         F.min("first").alias("first"), F.sum("copies").alias("copies")
     ).select("id_str", "first.*", "copies")
 
@@ -208,8 +195,10 @@ def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> Data
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], full)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)  # no batch has arrived yet
 
 
 def upsert_view(base: DataFrame, winners: DataFrame, key: str = "post_id") -> DataFrame:

@@ -170,3 +170,19 @@ def test_latest_by_key_keeps_the_largest_order(spark):
     got = {(r.k, r.v) for r in FD.latest_by_key(changes, ["k"]).collect()}
     assert got == {(1, "c"), (2, "x"), (3, "new"), (None, "nokey")}
     assert FD.latest_by_key(changes, ["k"]).columns == ["k", "v"]
+
+
+def test_feed_reads_a_table_of_part_files_and_counts_late_messages(spark, sf0001, tmp_path):
+    """A table written as a folder gives what the single file gives, in any order of arrival."""
+    messages = spark.read.parquet(f"{sf0001}/{FJ.FEED_TABLE}")
+    messages.repartition(5).write.parquet(f"{tmp_path}/{FJ.FEED_TABLE}")
+    want = sorted(map(tuple, FJ.first_arrivals(spark, sf0001).collect()))
+    assert want and sorted(map(tuple, FJ.first_arrivals(spark, str(tmp_path)).collect())) == want
+    assert FJ.ingested_records(spark, str(tmp_path)).count() == FJ.ingested_records(spark, sf0001).count() > 0
+
+
+def test_only_whole_objects_are_messages(spark):
+    # Made-up messages; all but the first have something after the object.
+    values = ['{"id": 1}', '{"id": 1} junk', '{"id": 1}{"id": 2}', '{"id": 1}]', '{"id": 1}}', '{"id": 1}, {"id": 2}', "[1]", "", None]
+    rows = spark.createDataFrame([(v,) for v in values], "value string")
+    assert [r[0] for r in rows.select(FD.is_object()).collect()] == [True] + [False] * 8

@@ -146,3 +146,13 @@ def test_jdbc_append_replace_and_parallel_read(spark):
         pass
     else:
         raise AssertionError("an unnamed save mode must be refused")
+
+
+def test_a_month_rewritten_without_rows_is_emptied(spark, sf0001, tmp_path):
+    raw, table = spark.read.parquet(f"{sf0001}/raw_posts.parquet"), str(tmp_path / "months")
+    C.compact_archive(raw, table)
+    before = {r.month: r["count"] for r in C.read_months(spark, table).groupBy("month").count().collect()}
+    assert before.get(7)
+    assert C.compact_archive(raw.limit(0), table, [7]).count() == 0
+    after = {r.month: r["count"] for r in C.read_months(spark, table).groupBy("month").count().collect()}
+    assert after == {m: n for m, n in before.items() if m != 7}

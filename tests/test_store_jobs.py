@@ -117,3 +117,19 @@ def test_one_row_per_key_prefers_the_most_complete_copy(spark):
     for parts in (1, 3, 7):
         got = sorted(tuple(r) for r in one_per_key(df.repartition(parts), "id").collect())
         assert got == [(1, 5, "a", "x"), (2, None, None, "y")]
+
+
+def test_times_without_a_zone_are_utc_wherever_the_driver_runs(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from promosift.functions.timefmt import utc_instant
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        got = spark.range(1).select(utc_instant(dt.datetime(2025, 11, 1)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert got == "2025-11-01 00:00:00"
