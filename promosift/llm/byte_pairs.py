@@ -30,7 +30,7 @@ from promosift.llm.repeated_spans import Fingerprints
 from promosift.session import checkpointed, ship_package, table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 3 << 19
+BLOCK_BYTES = 1 << 20
 # Frequent pieces come from about this many bytes of text, and are at most this many.
 SAMPLE_BYTES = 192 << 20
 SHARED_PIECES = 1_000_000
