@@ -27,7 +27,8 @@ def test_newest_posts_use_a_top_k_not_a_sort(spark, sf001):
 def test_top_terms_limit_ranks_before_the_final_shuffle(spark, sf001):
     plan = _plan(S.top_terms_daily(spark, sf001))
     assert "WindowGroupLimit" in plan
-    assert "array_intersect" in plan
+    # Terms are matched inside the row, before anything is exploded.
+    assert "Generate explode(array_sort(array_distinct(filter(" in plan
 
 
 def test_keyword_search_filters_in_the_scan(spark, sf001):
