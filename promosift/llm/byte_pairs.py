@@ -34,6 +34,7 @@ BLOCK_BYTES = 1 << 20
 # Frequent pieces come from about this many bytes of text, and are at most this many.
 SAMPLE_BYTES = 192 << 20
 SHARED_PIECES = 1_000_000
+MERGED_PIECES = 1 << 20  # pieces that a task holds while it counts
 PACKS = 96  # rows that the frequent pieces are encoded in
 # Folding copies the piece at each merge; longer ones go to the library instead.
 LONGEST_FOLD = 400
@@ -146,42 +147,62 @@ def _binary(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
     return pa.array([raw[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())
 
 
+def _merged_counts(counted: list[tuple[np.ndarray, pa.Array, np.ndarray]]) -> pa.RecordBatch:
+    keys, counts = (np.concatenate([c[k] for c in counted]) for k in (0, 2))
+    keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    pieces = pa.concat_arrays([c[1] for c in counted]).take(pa.array(first))
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pieces, pa.array(np.bincount(place, counts).astype(np.int64))], ["key", "piece", "n"])
+
+
 def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct pieces and their counts, merged over blocks before they are shuffled."""
+    counted, held = [], 0
     for batch in batches:
         for a, b in row_slices(batch.column("text"), BLOCK_BYTES):
             data, offsets = text_buffer(batch.column("text")[a:b])
             if len(data):
                 keys, start, stop, _, counts, _ = _distinct_pieces(data, offsets)
-                use = (counts > 1) & (stop - start <= LONGEST_FOLD)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[use].view(np.int64)), _binary(data, start[use], stop[use]), pa.array(counts[use])],
-                                                 ["key", "piece", "n"])
+                use = stop - start <= LONGEST_FOLD
+                counted.append((keys[use], _binary(data, start[use], stop[use]), counts[use]))
+                held += len(counted[-1][0])
+                if held > MERGED_PIECES:
+                    yield _merged_counts(counted)
+                    counted, held = [], 0
+    if counted:
+        yield _merged_counts(counted)
+
+
+def _gather(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that start at ``begin`` and have ``size`` entries, end to end."""
+    ends = np.cumsum(size)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - size), size)]
 
 
 class SharedPieces:
     """Encoded frequent pieces: sorted fingerprints, and their ids end to end."""
 
-    def __init__(self, keys: np.ndarray, ids: list[np.ndarray]):
+    def __init__(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray):
         order = np.argsort(keys)
         self.keys = keys[order]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))[order]
-        self.ids = np.concatenate([np.zeros(0, np.int32), *(ids[k] for k in order)]).astype(np.int32)
-        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
+        self.ids = _gather(ids.astype(np.int32), (np.cumsum(sizes) - sizes)[order], sizes[order])
+        self.offsets = np.concatenate([[0], np.cumsum(sizes[order])])
 
 
 def frequent_pieces(docs: DataFrame, ranks: DataFrame) -> SharedPieces:
-    """The most frequent pieces of a sample of ``docs`` (about ``SAMPLE_BYTES``), encoded."""
+    """The most frequent pieces of a sample of ``docs`` (about ``SAMPLE_BYTES``), encoded.
+
+    Pieces that the sample holds only once are left to the blocks they occur in.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= (1 << 20) * min(1.0, SAMPLE_BYTES / max(total, 1))
     counted = docs.where(share).select("text").mapInArrow(_count_pieces, "key long, piece binary, n long")
-    top = counted.groupBy("key").agg(F.first("piece").alias("piece"), F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(SHARED_PIECES)
+    top = counted.groupBy("key").agg(F.first("piece").alias("piece"), F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "key").limit(SHARED_PIECES)
     # Many pieces a row: the join below copies the rank table into every row.
     packed = checkpointed(top.groupBy(F.pmod("key", F.lit(PACKS)).alias("pack")).agg(
         F.collect_list("key").alias("keys"), F.collect_list("piece").alias("ids")))
     found = encode_pieces(packed.select("keys", "ids").repartition(PACKS), "ids", ranks).toArrow()
-    keys, ids = ([x for chunk in found[c].chunks for x in chunk] for c in ("keys", "ids"))
-    keys = np.concatenate([np.zeros(0, np.int64), *(k.values.to_numpy() for k in keys)])
-    ids = [row.as_py() for pack in ids for row in pack.values]
-    return SharedPieces(keys.view(np.uint64), ids)
+    keys, ids = (found[c].combine_chunks().flatten() for c in ("keys", "ids"))
+    return SharedPieces(keys.to_numpy().astype(np.int64).view(np.uint64), ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64))
 
 
 def _blocks(shared):
@@ -235,44 +256,59 @@ def _documents(shared, ranks: dict[bytes, int]):
                         ids = np.concatenate([ids, found])
                 encoded = []
                 for a, b in zip(first[:-1], first[1:]):
-                    n = size[codes[a:b]]
-                    ends = np.cumsum(n)
-                    take = np.arange(ends[-1] if b > a else 0) + np.repeat(begin[codes[a:b]] - (ends - n), n)
-                    encoded.append(ids[take].astype("<u4").tobytes())
+                    encoded.append(_gather(ids, begin[codes[a:b]], size[codes[a:b]]).astype("<u4").tobytes())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[block].values, pa.array(encoded, pa.binary())], ["doc_id", "ids"])
 
     return documents
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """doc_id and ``ids`` of every row: the text's token ids as little-endian unsigned
-    32-bit integers.  Null and empty texts have none.  Repeated rows give repeated
-    results; columns besides doc_id and text are ignored."""
+def _encoded_blocks(docs: DataFrame, ranks: dict[bytes, int]):
+    """Blocks of documents with encoded pieces, and the step that puts the documents together."""
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lookup = rank_table(spark, ranks)
     shared = spark.sparkContext.broadcast(frequent_pieces(rows, lookup))  # SHARED_PIECES at most
     blocks = rows.mapInArrow(_blocks(shared), "doc_id array<long>, first binary, codes binary, ids array<binary>, long array<binary>")
-    return encode_pieces(blocks, "ids", lookup).mapInArrow(_documents(shared, ranks), "doc_id long, ids binary")
+    return encode_pieces(blocks, "ids", lookup), _documents(shared, ranks)
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` with ``decoded``: the bytes of its token ids, one after the other."""
+def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """doc_id and ``ids`` of every row: the text's token ids as little-endian unsigned
+    32-bit integers.  Null and empty texts have none.  Repeated rows give repeated
+    results; columns besides doc_id and text are ignored."""
+    blocks, documents = _encoded_blocks(docs, ranks)
+    return blocks.mapInArrow(documents, "doc_id long, ids binary")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _decoded(ranks: dict[bytes, int]):
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in ranks.items()}
         for batch in batches:
             texts = [b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")
+    return decoded
+
+
+_DECODED = "doc_id long, ids binary, decoded binary"
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` with ``decoded``: the bytes of its token ids, one after the other."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decoded(ranks), _DECODED)
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Number of tokens of every document, with digests of its ids and of their decoding."""
+    """Number of tokens of every document, with digests of its ids and of their decoding.
+
+    Documents are decoded by the worker that put their ids together, so a task
+    keeps one Python worker less.
+    """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode(encode(docs, ranks), ranks).select(
+    blocks, documents = _encoded_blocks(docs, ranks)
+    decoded = _decoded(ranks)
+    return blocks.mapInArrow(lambda batches: decoded(documents(batches)), _DECODED).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
