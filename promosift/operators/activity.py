@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promosift.functions.patterns import mentions_free, mentions_price
 from promosift.functions.timefmt import folder_month, folder_year
 from promosift.operators.rows import one_per_key
-from promosift.session import bounded_broadcast
+from promosift.session import bounded_broadcast, checkpointed
 
 # A repost's own text starts 'RT @handle:' naming the source account.
 REPOST_PREFIX = r"^RT @([A-Za-z0-9_]+):"
@@ -68,3 +69,23 @@ def distinct_authors_monthly(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     return raw.groupBy(
         folder_year("member").alias("year"), folder_month("member").alias("month")
     ).agg(F.approx_count_distinct(F.col("user.screen_name"), rsd).cast("double").alias("authors_est"))
+
+
+def author_suggestions(raw: DataFrame, authors: DataFrame) -> DataFrame:
+    """Accounts missing from the allow-list that promote at least as often as it does.
+
+    Counts distinct posts per lower-cased display name; the bar is the share of
+    promotions among all posts of the listed accounts.
+    """
+    promotes = F.coalesce(mentions_price("text") | mentions_free("text"), F.lit(False))
+    posts = raw.where(F.col("id").isNotNull() & F.col("user.name").isNotNull()).groupBy(
+        F.lower("user.name").alias("name"), "id"
+    ).agg(F.max(promotes.cast("int")).alias("promotes"), F.max("user.followers_count").alias("followers"))
+    counts = posts.groupBy("name").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("promotes").alias("promotions"), F.max("followers").alias("followers"))
+    listed = authors.where(F.col("name").isNotNull()).select("name", F.lit(True).alias("listed")).distinct()
+    counts = checkpointed(counts.join(bounded_broadcast(listed), "name", "left"))
+    share = F.col("promotions") / F.col("posts")
+    bar = counts.where("listed").agg(F.sum("promotions") / F.sum("posts")).first()[0] or 0.0
+    return counts.where(F.col("listed").isNull() & (F.col("promotions") > 0) & (share >= bar)).select(
+        "name", "posts", "promotions", share.alias("share"), "followers")

@@ -21,6 +21,7 @@ position, and one entity may be both brand and product.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -117,7 +118,14 @@ class DictionaryTagger:
         return F.coalesce(tagged, F.array().cast(ENTITIES))
 
 
-_MODEL_CACHE: dict[int, object] = {}
+_MODELS: dict[str, object] = {}
+
+
+def loaded_model(key: str, load: Callable[[], object]) -> object:
+    """The model named ``key``, loaded on first use in this process."""
+    if key not in _MODELS:
+        _MODELS[key] = load()
+    return _MODELS[key]
 
 
 class ModelTagger:
@@ -132,18 +140,20 @@ class ModelTagger:
     def __init__(self, load_model: Callable[[], Callable[[list[str]], list[list[tuple[str, str]]]]],
                  spark=None):
         self.load_model = load_model
+        self.key = uuid.uuid4().hex
         if spark is not None:
             ship_package(spark)
 
     def entities(self, text="text") -> Column:
-        load_model = self.load_model
-        key = id(load_model)
+        load_model, key = self.load_model, self.key
 
         @F.pandas_udf(ENTITIES)
         def tag(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            model = _MODEL_CACHE.get(key)
-            if model is None:
-                model = _MODEL_CACHE[key] = load_model()
+            # Imported here: the function travels by value, and only the module itself
+            # lives as long as its worker process.
+            from promosift.operators import entities
+
+            model = entities.loaded_model(key, load_model)
             for texts in batches:
                 mask = texts.notna()
                 out = [[] for _ in range(len(texts))]

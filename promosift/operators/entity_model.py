@@ -8,7 +8,7 @@ model so the backend can run without an external model library:
   every word, how often it begins an entity of each label (``B-label``),
   continues one (``I-label``) or occurs in a capitalised span outside any
   entity (``O``).  The counts are aggregated per word (map-side combined)
-  and written as a small Parquet table; rare words are dropped.
+  and written as a small Parquet table.
 * Tagging (inside an iterator pandas UDF): candidate spans are runs of
   capitalised words; each span's words get the tag sequence with the
   highest summed log-probability in which ``I-label`` only follows
@@ -24,7 +24,10 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promosift.session import collect_bounded
+
 OUTSIDE = "O"
+MAX_FEATURES = 1_000_000
 # A run of capitalised words (a word may start with a digit after the first),
 # optionally joined by '&'; a full stop belongs to a word only when more
 # word characters follow it.
@@ -36,7 +39,7 @@ SPAN_JVM = "(?U)" + SPAN
 
 
 def train_counts(tagged: DataFrame, text: str = "text", entities: str = "entities",
-                 min_count: int = 2) -> DataFrame:
+                 min_count: int = 1) -> DataFrame:
     """Per word and tag (``B-label``, ``I-label`` or ``O``): occurrences.
 
     ``tagged`` holds a text column and its entity array.  Output columns:
@@ -139,3 +142,50 @@ def span_model_loader(path: str):
         return SpanModel(counts)
 
     return load
+
+
+# Runs of ASCII letters, ASCII digits and non-ASCII characters.
+_TOKEN = re.compile("[A-Za-z0-9\u0080-\U0010ffff]+")
+
+
+class FeatureModel:
+    """A pretrained tagger that labels tokens from left to right.
+
+    Each token's features are itself, its neighbours and the label before it;
+    the label with the highest summed weight wins, the earlier one on ties.
+    """
+
+    LABELS = (OUTSIDE, "ORG", "PRODUCT", "WORK_OF_ART", "PERSON")
+
+    def __init__(self, weights: dict[str, tuple[int, ...]]):
+        self.weights = weights
+
+    def _label(self, features: tuple[str, ...]) -> str:
+        found = [self.weights[f] for f in features if f in self.weights]
+        scores = [0, *map(sum, zip(*found))]
+        return self.LABELS[scores.index(max(scores))]
+
+    def _entities(self, text: str) -> list[tuple[str, str]]:
+        spans = [m.span() for m in _TOKEN.finditer(text)]
+        words = ["", *(text[a:b] for a, b in spans), ""]
+        runs, last = [], OUTSIDE
+        for k, (start, stop) in enumerate(spans, 1):
+            label = self._label((f"w={words[k]}", f"b={words[k - 1]}", f"a={words[k + 1]}", f"l={last}"))
+            if label != OUTSIDE:
+                if label == last:
+                    runs[-1][1] = stop
+                else:
+                    runs.append([start, stop, label])
+            last = label
+        return [(text[start:stop], label) for start, stop, label in runs]
+
+    def __call__(self, texts: list[str]) -> list[list[tuple[str, str]]]:
+        return [self._entities(text) for text in texts]
+
+
+def feature_model_loader(model: DataFrame):
+    """A loader for a table of feature weights, sent once to every worker."""
+    columns = [F.coalesce(F.sum(label.lower()), F.lit(0)) for label in FeatureModel.LABELS[1:]]
+    rows = collect_bounded(model.groupBy("feature").agg(*columns), MAX_FEATURES, "entity model")
+    shared = model.sparkSession.sparkContext.broadcast({row[0]: tuple(row[1:]) for row in rows})
+    return lambda: FeatureModel(shared.value)

@@ -19,11 +19,11 @@ def with_amount(deals: DataFrame) -> DataFrame:
     return deals.withColumn("amount", dollar_amount("text"))
 
 
-def priced_deals(deals: DataFrame) -> DataFrame:
-    """Deals with a product, an amount and a parsed time (ts, month_start)."""
+def priced_deals(deals: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
+    """Deals with a product, an amount and a parsed time (ts, month_start), and columns ``keep``."""
     ts = parsed_time("created_at")
     rows = deals.select(
-        "product", "brand", "username", ts.alias("ts"), dollar_amount("text").alias("amount")
+        "product", "brand", "username", ts.alias("ts"), dollar_amount("text").alias("amount"), *keep
     )
     rows = rows.where(
         (F.col("product") != "NULL") & F.col("amount").isNotNull() & F.col("ts").isNotNull()
@@ -111,3 +111,65 @@ def price_quantiles(deals: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("amount", 0.5, accuracy).cast("double").alias("p50"),
         F.percentile_approx("amount", 0.9, accuracy).cast("double").alias("p90"),
     )
+
+
+def weekly_trend(deals: DataFrame) -> DataFrame:
+    """Per product and UTC week (from Monday): deals, exact median amount, and its
+    change from the calendar week before (null when that week has no deal)."""
+    week = F.to_date(F.date_trunc("week", "ts"))
+    weekly = priced_deals(deals).groupBy("product", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.percentile("amount", F.lit(0.5)).cast("decimal(13,3)").alias("median_amount"),
+    )
+    w = Window.partitionBy("product").orderBy("week_start")
+    follows = F.lag("week_start").over(w) == F.date_sub("week_start", 7)
+    return weekly.withColumn("prev_median", F.when(follows, F.lag("median_amount").over(w))).withColumn(
+        "change", (F.col("median_amount") - F.col("prev_median")).cast("decimal(13,3)"))
+
+
+def campaigns(deals: DataFrame, gap_hours: int = 168) -> DataFrame:
+    """Runs of a brand's deals for one product with at most ``gap_hours`` between deals.
+
+    Deals within one slot as long as the gap always belong together, so they are
+    aggregated first and only slots are ordered, however popular the product.
+    """
+    gap = gap_hours * 3_600_000_000
+    if gap <= 0:
+        raise ValueError("gap_hours must be positive")
+    group = ["brand", "product"]
+    numbers = ("retweet_count", "favorite_count", "quote_count")
+    rows = deals.distinct().withColumn("ts", parsed_time("created_at")).where(
+        (F.col("brand") != "NULL") & (F.col("product") != "NULL") & F.col("ts").isNotNull())
+    slots = rows.groupBy(*group, F.floor(F.unix_micros("ts") / F.lit(gap)).alias("slot"), "username").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("deals"),
+        F.min(dollar_amount("text")).alias("min_amount"),
+        F.sum(sum((F.coalesce(c, F.lit(0)) for c in numbers), F.lit(0))).alias("engagement"),
+    )
+    w = Window.partitionBy(*group).orderBy("slot")
+    spans = slots.groupBy(*group, "slot").agg(F.min("first_ts").alias("start"), F.max("last_ts").alias("end"))
+    apart = F.unix_micros("start") - F.unix_micros(F.lag("end").over(w)) > gap
+    numbered = spans.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0))).select(
+        *group, "slot", F.sum("apart").over(w).alias("campaign"))
+    return slots.join(numbered, [*group, "slot"]).groupBy(*group, "campaign").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("deals").alias("deals"),
+        F.countDistinct("username").alias("accounts"), F.min("min_amount").alias("min_amount"),
+        F.sum("engagement").cast("bigint").alias("engagement"),
+    ).drop("campaign")
+
+
+def record_lows(deals: DataFrame) -> DataFrame:
+    """Per product, ``lows``: each time its amount fell below all earlier ones, with
+    the new lowest amount, as an array of (ts, amount)."""
+    first = priced_deals(deals).groupBy("product", "amount").agg(F.min("ts").alias("ts"))
+    # Distinct amounts from the lowest: a low is a record if no lower one came before.
+    w = Window.partitionBy("product").orderBy("amount").rowsBetween(Window.unboundedPreceding, -1)
+    lows = first.withColumn("before", F.min("ts").over(w)).where("before IS NULL OR ts < before")
+    return lows.groupBy("product").agg(F.collect_list(F.struct("ts", "amount")).alias("lows"))
+
+
+def below_stored(offers: DataFrame, lows: DataFrame) -> DataFrame:
+    """Offers below every strictly earlier amount of their product in ``record_lows``."""
+    earlier = F.filter("lows", lambda low: low["ts"] < F.col("ts"))
+    found = offers.join(lows, "product").withColumn(
+        "previous_min", F.array_min(F.transform(earlier, lambda low: low["amount"])))
+    return found.where(F.col("amount") < F.col("previous_min")).drop("lows")

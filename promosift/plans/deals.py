@@ -113,6 +113,12 @@ def post_entities_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def post_entities_by_pretrained_model(spark: SparkSession, root: str) -> DataFrame:
+    """id and the entities that the pretrained model of ``root`` finds in every line."""
+    tagger = E.ModelTagger(M.feature_model_loader(table(spark, root, "entity_model")), spark)
+    return _raw(spark, root).select("id", tagger.entities("text").alias("entities"))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return; the
 # tables are views named after their files.  Tagging has no SQL form here:
 # RE2 has no look-around, so the entity jobs are checked against a

@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from promosift.functions.records import stream_record_columns
 from promosift.operators.entities import DictionaryTagger
+from promosift.operators.pricing import below_stored, priced_deals, record_lows
 from promosift.schemas import STORED_DEAL, STORED_DEAL_COLUMNS, STREAM_RECORD
-from promosift.session import ensure_utc, table, work_path
+from promosift.session import checkpointed, ensure_utc, table, work_path
 from promosift.streaming import feed as FD
 from promosift.streaming import sinks as SK
 
@@ -171,3 +172,25 @@ def _winners(batch: DataFrame) -> DataFrame:
     """The row with the largest seq of every post id in one batch."""
     ordered = batch.withColumn("__order", F.col("seq"))
     return FD.latest_by_key(ordered, ["post_id"], order="__order")
+
+
+def price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Feed deals below every earlier stored amount of their product, each once.
+
+    Every batch writes its alerts as it completes and nothing is kept between
+    batches, so late posts alert too; repeats are merged when read.
+    """
+    lows = checkpointed(record_lows(table(spark, root, "deal_store")))
+    changes = work_path(spark, "price-alerts")
+    schema = "post_id long, product string, ts timestamp, username string, amount decimal(12,2), previous_min decimal(12,2)"
+    columns = T.StructType.fromDDL(schema)
+
+    def alerts(batch: DataFrame, batch_id: int) -> None:
+        found = below_stored(priced_deals(batch, ["post_id"]), lows).select(columns.names).distinct()
+        FD.write_changelog(found, batch_id, changes)
+
+    SK.run_available(
+        _stream_deals(spark, root).writeStream.option("checkpointLocation", work_path(spark, "price-alerts-checkpoint"))
+        .foreachBatch(alerts)
+    )
+    return FD.read_changelog(spark, changes, columns).drop("batch_id").distinct()

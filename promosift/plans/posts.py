@@ -120,6 +120,12 @@ def monthly_author_estimates(spark: SparkSession, root: str) -> DataFrame:
     return activity.distinct_authors_monthly(_raw(spark, root))
 
 
+def suggested_deal_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that promote as often as the allow-list's, but are missing from it."""
+    return activity.author_suggestions(_raw(spark, root), table(spark, root, "known_authors"))
+
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 PARSED_CREATED_AT_SQL = (
@@ -278,3 +284,15 @@ WHERE lower(struct_extract("user", 'name')) IN (SELECT name FROM known_authors)
   AND struct_extract("user", 'followers_count') IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+SUGGESTED_DEAL_AUTHORS_SQL = r"""
+WITH p AS (
+  SELECT lower(struct_extract("user", 'name')) AS name, id,
+         bool_or(coalesce(regexp_matches(text, '\$ ?[0-9]') OR contains(lower(text), 'free'), false)) AS promotes,
+         max(struct_extract("user", 'followers_count')) AS followers
+  FROM raw_posts WHERE id IS NOT NULL AND struct_extract("user", 'name') IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT name, count(*) AS posts, count(*) FILTER (promotes) AS promotions, max(followers) AS followers FROM p GROUP BY 1),
+k AS (SELECT coalesce(sum(promotions) / sum(posts), 0) AS bar FROM c WHERE name IN (SELECT name FROM known_authors))
+SELECT name, posts, promotions, promotions / posts AS share, followers FROM c, k
+WHERE name NOT IN (SELECT name FROM known_authors WHERE name IS NOT NULL) AND promotions > 0 AND promotions / posts >= bar
+"""

@@ -76,6 +76,16 @@ def price_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
     return P.price_drops(_deals(spark, root))
 
 
+def weekly_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly median amount per product and its change, to spot discount waves."""
+    return P.weekly_trend(_deals(spark, root))
+
+
+def promotion_campaigns(spark: SparkSession, root: str, gap_hours: int = 168) -> DataFrame:
+    """Length, lowest amount, accounts and engagement of each brand's campaigns."""
+    return P.campaigns(_deals(spark, root), gap_hours)
+
+
 def price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return P.price_quantiles(_deals(spark, root))
 
@@ -252,3 +262,25 @@ SELECT * FROM deal_store
 WHERE {PARSED_CREATED_AT_SQL} IS NULL
    OR {PARSED_CREATED_AT_SQL} >= TIMESTAMP '2025-10-02 00:00:00'
 """
+
+WEEKLY_PRICE_TREND_SQL = f"""
+WITH w AS (
+  SELECT product, CAST(date_trunc('week', ts) AS DATE) AS week_start, count(*) AS deals,
+         CAST(quantile_cont(CAST(amount AS DOUBLE), 0.5) AS DECIMAL(13,3)) AS median_amount
+  FROM ({PRICED_DEALS_SQL}) GROUP BY 1, 2)
+SELECT w.*, p.median_amount AS prev_median, w.median_amount - p.median_amount AS change
+FROM w LEFT JOIN w p ON p.product = w.product AND p.week_start = w.week_start - 7
+"""
+
+PROMOTION_CAMPAIGNS_SQL = f"""
+WITH r AS (
+  SELECT *, {PARSED_CREATED_AT_SQL} AS ts, {AMOUNT_SQL} AS amount FROM (SELECT DISTINCT * FROM deal_store)
+  WHERE brand <> 'NULL' AND product <> 'NULL' AND {PARSED_CREATED_AT_SQL} IS NOT NULL),
+s AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY brand, product ORDER BY ts) > INTERVAL 168 HOUR
+                     THEN 1 ELSE 0 END AS apart FROM r),
+c AS (SELECT *, sum(apart) OVER (PARTITION BY brand, product ORDER BY ts) AS campaign FROM s)
+SELECT brand, product, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS deals,
+       count(DISTINCT username) AS accounts, min(amount) AS min_amount,
+       CAST(sum(coalesce(retweet_count, 0) + coalesce(favorite_count, 0) + coalesce(quote_count, 0)) AS BIGINT) AS engagement
+FROM c GROUP BY brand, product, campaign
+"""

@@ -8,6 +8,8 @@ import duckdb
 import pytest
 
 import brute
+from pyspark.sql import functions as F
+
 from promosift.plans import deals as D
 
 
@@ -122,3 +124,33 @@ def test_model_job_trains_and_tags(spark, sf0001):
     assert df.columns == ["id", "entities"]
     assert len(rows) == spark.read.parquet(f"{sf0001}/raw_posts.parquet").count()
     assert any(r.entities for r in rows)
+
+
+def test_model_loads_once_per_worker_process(spark, tmp_path):
+    from promosift.operators.entities import ModelTagger
+
+    log = str(tmp_path / "loads")
+
+    def load():
+        import os
+
+        with open(log, "a") as f:
+            f.write(f"{os.getpid()}\n")
+        return lambda texts: [[] for _ in texts]
+
+    tagger = ModelTagger(load, spark)
+    # Twice as many tasks as the machine has cores.
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    spark.range(1000).repartition(tasks).select(tagger.entities(F.col("id").cast("string")).alias("e")).collect()
+    loads = open(log).read().split()
+    assert loads and len(loads) == len(set(loads))
+
+
+def test_feature_model_labels_tokens_in_context():
+    from promosift.operators.entity_model import FeatureModel
+
+    # Weights (ORG, PRODUCT, WORK_OF_ART, PERSON) and texts are made up for the test.
+    model = FeatureModel({"w=Acme": (3, 0, 0, 0), "w=Pro": (1, 1, 0, 0), "l=ORG": (-2, 1, 0, 0), "a=": (0, 0, 0, -5),
+                          "w=Café": (0, 0, 0, 9), "b=Café": (0, 0, 0, 9), "w=tie": (0, 0, 2, 2)})
+    assert model(["Acme Pro, now", "", "Café-Noir!", "a tie b", "Pro x"]) == [
+        [("Acme", "ORG"), ("Pro", "PRODUCT")], [], [("Café-Noir", "PERSON")], [("tie", "WORK_OF_ART")], [("Pro", "ORG"), ("x", "PRODUCT")]]

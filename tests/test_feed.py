@@ -186,3 +186,18 @@ def test_only_whole_objects_are_messages(spark):
     values = ['{"id": 1}', '{"id": 1} junk', '{"id": 1}{"id": 2}', '{"id": 1}]', '{"id": 1}}', '{"id": 1}, {"id": 2}', "[1]", "", None]
     rows = spark.createDataFrame([(v,) for v in values], "value string")
     assert [r[0] for r in rows.select(FD.is_object()).collect()] == [True] + [False] * 8
+
+
+def test_price_alerts_equal_a_scan_of_the_stored_deals(spark, sf001):
+    from promosift.operators.pricing import priced_deals
+
+    offers = priced_deals(FJ.streamed_deals(spark, sf001), ["post_id"]).toPandas()
+    stored = priced_deals(spark.read.parquet(f"{sf001}/deal_store.parquet")).toPandas()
+    want = duckdb.sql("""
+        SELECT DISTINCT o.post_id, o.product, o.ts, o.username, o.amount, min(s.amount) AS previous_min
+        FROM offers o JOIN stored s ON s.product = o.product AND s.ts < o.ts
+        GROUP BY ALL HAVING o.amount < min(s.amount)""").fetchall()
+    got = FJ.price_alerts(spark, sf001).toPandas()
+    assert len(want) > 0
+    assert sorted(map(str, got["post_id"])) == sorted(str(r[0]) for r in want)
+    assert sorted(got["previous_min"]) == sorted(type(got["previous_min"][0])(str(r[5])) for r in want)

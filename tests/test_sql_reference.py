@@ -58,6 +58,9 @@ PAIRS = [
     (St.deals_by_author_month, St.DEALS_BY_AUTHOR_MONTH_SQL),
     (St.top_brands_monthly, St.TOP_BRANDS_MONTHLY_SQL),
     (St.brand_first_seen, St.BRAND_FIRST_SEEN_SQL),
+    (P.suggested_deal_authors, P.SUGGESTED_DEAL_AUTHORS_SQL),
+    (St.weekly_price_trend, St.WEEKLY_PRICE_TREND_SQL),
+    (St.promotion_campaigns, St.PROMOTION_CAMPAIGNS_SQL),
     (St.deduplicated_store, St.DEDUPLICATED_STORE_SQL),
     (St.store_without_stale, St.STORE_WITHOUT_STALE_SQL),
 ]
