@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 # '$', at most one space, then a digit.
 PRICE_MENTION = r"\$ ?[0-9]"
-# First dollar amount as written; the middle '.' is any character but a newline.
-PRICE_TEXT = r"\$ ?[0-9]+([^\n][0-9]+)?"
+# First dollar amount as written; the middle '.' is any character but a line break.
+PRICE_TEXT = r"\$ ?[0-9]+(.[0-9]+)?"
 # First link-like run.
 URL_TEXT = r"http[A-Za-z0-9_./:]*"
 # Tokens of lower-cased text: an optional '@' or '#', then letters, digits, '_'.
