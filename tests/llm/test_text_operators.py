@@ -100,6 +100,24 @@ def test_similar_documents_equal_brute_force(docs, rows, none):
     assert jaccard_join.similar_documents(none).count() == 0
 
 
+def test_large_groups_of_near_copies_are_compared_in_full(spark, monkeypatch):
+    # A block of 40 texts instead of 2,000 makes this group of 150 invented near copies a large one.
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 40)
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(200)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for k in rng.sample(range(200), rng.randint(0, 4)):
+            words[k] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(196)} for t in texts]
+    want = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert 0 < min(want) < max(want)
+    found = jaccard_join.similar_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [r.n_links for r in sorted(found)] == want and {r.class_id for r in found} == {0}
+
+
 def test_byte_pairs_equal_the_library_and_round_trip(spark, docs, rows, none):
     import tiktoken
 
