@@ -2,10 +2,10 @@
 
 A bounded sample of the vectors is clustered so that clusters hold about
 equally many vectors.  Every vector goes to the posting list of its nearest
-centroid and, near a boundary, to further lists too.  Centroids are found by
-walking an in-memory neighbour graph.  A query reads the lists whose centroid
-is at most a fixed ratio farther than the nearest one, and distances inside
-the lists are exact, so only the choice of lists is approximate.
+centroid and, near a boundary, to further lists too; these are found by walking
+an in-memory neighbour graph.  A query reads all lists whose centroid is at most
+a fixed ratio farther than the nearest ones, and distances inside the lists are
+exact, so only the choice of lists is approximate.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ MOST_COPIES = 3
 SEARCH_RATIO = 1.35  # a query reads lists whose centroid is at most this much farther than its ...
 NEAR_LISTS = 4  # ... fourth nearest: a query inside a tight cluster has its own centroid at hand
 READ_FACTOR = 30  # and goes on until the lists hold this many vectors for each neighbour wanted
-BEAM = 48  # centroids that the graph walk keeps in view
 BLOCK_ROWS = 2_000  # vectors, or queries, of one list that meet in one group
 
 
@@ -66,7 +65,7 @@ class CentroidGraph:
             links[:, -1] = rng.permutation(lists)
         return cls(centroids, links)
 
-    def nearest(self, vectors: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Centroids near each vector, nearest first, and their distances."""
         lists = len(self.centroids)
         beam = min(beam, lists)
@@ -103,6 +102,15 @@ class CentroidGraph:
             take[:, k] = (d[:, k] <= BOUNDARY_RATIO * d[:, 0]) & ~hidden & (take.sum(axis=1) < MOST_COPIES)
         return top, take
 
+    def lists_to_read(self, vectors: np.ndarray, sizes: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """All lists, nearest first, and a mask of those that a query reads.  Every
+        centroid is measured, since any number of lists can lie within the ratio."""
+        d = np.sqrt(_squared(vectors, self.centroids))
+        top = np.argsort(d, axis=1, kind="stable")
+        d = np.take_along_axis(d, top, axis=1)
+        nearer = np.cumsum(sizes[top], axis=1) - sizes[top]
+        return top, (d <= SEARCH_RATIO * d[:, min(NEAR_LISTS, d.shape[1]) - 1][:, None]) | (nearer < wanted)
+
 
 def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
@@ -131,9 +139,7 @@ def _assign(graph, sizes: np.ndarray | None = None, wanted: int = 0):
                 batch = whole[a:a + 1_000]
                 vectors = _matrix(batch.column("embedding"))
                 if sizes is not None:
-                    top, d = graph.value.nearest(vectors)
-                    nearer = np.cumsum(sizes[top], axis=1) - sizes[top]
-                    take = (d <= SEARCH_RATIO * d[:, min(NEAR_LISTS, d.shape[1]) - 1][:, None]) | (nearer < wanted)
+                    top, take = graph.value.lists_to_read(vectors, sizes, wanted)
                 else:
                     top, take = graph.value.lists_to_join(vectors)
                 row, k = np.nonzero(take)

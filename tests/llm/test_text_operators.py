@@ -201,6 +201,16 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert vector_search.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_queries_read_every_list_within_the_ratio(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 8)
+    v = np.random.default_rng(6).normal(size=(1_000, 16))  # no clusters: neighbours are spread over many of the 125 lists
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest_neighbours(table, table.where("vec_id % 50 = 0")).collect()}
+    d = np.sqrt(np.square(v[::50, None] - v[None]).sum(axis=2))
+    want = {(q * 50, int(i)) for q in range(20) for i in np.argsort(d[q])[1:11]}
+    assert len(found & want) >= 0.98 * len(want)
+
+
 def test_url_rules_and_trust(spark):
     link = lambda host: f'<p><a class=x href="https://{host}/a">x</a></p>'
     pages = spark.createDataFrame([
