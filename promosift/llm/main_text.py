@@ -58,9 +58,11 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr br".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
+_ASIDE_TAGS = frozenset("nav footer aside menu dialog head".split())
+_MAIN = re.compile(r"<main\b", re.I)
+# Names such as has-sidebar tell what an element holds, not what it is.
 _ASIDE_NAMES = re.compile(
-    r"\b(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo"
+    r"\b(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?<!without[-_])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo"
     r"|cookies?|consent|notices?|alert|newsletter|subscribe|share|sharing|social|comments?|disqus|replies|sidebar|side"
     r"|menu|nav|navbar|navigation|breadcrumbs?|footer|related|recommended|widget|popup|modal|overlay|dialog|login"
     r"|signup|search|contentinfo|complementary|site-?header|page-?header|masthead|topbar)(?![a-z])", re.I)
@@ -94,20 +96,27 @@ def _decide(tree, features) -> int:
 
 
 def text_blocks(html: str) -> list[tuple[str, float, float, int]]:
-    """Flat blocks in page order: text, link density, article flag, aside flag."""
+    """Flat blocks in page order: text, link density, article flag, aside flag.
+
+    A wrapper that only its name, or a form element, makes an aside is none if
+    it holds the page's main element or first article; later articles in such
+    wrappers are comments or teasers.
+    """
     html = _HIDDEN.sub(" ", html)
     found: list[tuple[str, float, float, int]] = []
-    open_tags: list[tuple[str, int, int]] = []  # element, inside an article, inside an aside
+    open_tags: list[tuple[str, int, int]] = []  # element, and around it: inside an article, inside an aside
+    has_main = _MAIN.search(html) is not None
     parts: list[str] = []
     linked: list[str] = []
     in_link = has_article = False
-    at, inside, aside = 0, 0, 0
+    first_article = True
+    at, inside, aside = 0, 0, 0  # aside: 1 by name or form, 2 by another element
 
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             n = len(unescape(" ".join(linked)).split())
-            found.append((text, min(1.0, n / len(text.split())), inside, aside))
+            found.append((text, min(1.0, n / len(text.split())), inside, min(aside, 1)))
         parts.clear()
         linked.clear()
 
@@ -133,9 +142,16 @@ def text_blocks(html: str) -> list[tuple[str, float, float, int]]:
         elif name not in _VOID and name not in ("p", "li", "html", "body", "span") and not tag[3].endswith("/"):
             open_tags.append((name, inside, aside))
             if name in ("article", "main"):
+                if aside == 1 and (name == "main" or first_article and (inside or not has_main)):
+                    aside = 0
+                    open_tags = [(n, i, 0 if a == 1 else a) for n, i, a in open_tags]
+                if name == "article" and not aside:
+                    first_article = False
                 inside, has_article = 1, True
-            if name in _ASIDE_TAGS or name == "header" and not inside or name not in ("article", "main") and _ASIDE_NAMES.search(tag[3]):
-                aside = 1
+            elif name in _ASIDE_TAGS or name == "header" and not inside:
+                aside = 2
+            elif name == "form" or _ASIDE_NAMES.search(tag[3]):
+                aside = max(aside, 1)
     parts.append(html[at:])
     if in_link:
         linked.append(parts[-1])

@@ -226,6 +226,18 @@ def test_url_rules_and_trust(spark):
     assert url_trust.judge_urls(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><article>{}</article><div class="sidebar"><p>Other news of the day</div></div>',
+    '<div id="search-page"><article>{}</article></div><div id="comments"><article>I liked this a lot</article></div>',
+    '<div class="widget-area"><article>Teaser of another page</article></div><div class="nav-layout"><main>{}</main></div>',
+    '<form id="page"><article>{}</article></form><nav><article>Menu</article></nav>',
+    '<div class="with-sidebar"><div>{}</div></div>',
+])
+def test_main_text_inside_named_wrappers(page):
+    text = "The quick story of a fox that went to town and came back with more than it had hoped for."
+    assert main_text.main_text(page.format(f"<p>{text}</p>"), main_text.learn_tree(main_text.LABELLED_BLOCKS)) == text
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title></head><body><header><a href=/>Home</a></header><div id="cookie-notice">We use cookies</div>
         <article><h1>Title</h1><p>One &amp; <b>two</b>&nbsp;<br>three<p>Short.</p><aside>Ad</aside></article>
