@@ -14,10 +14,21 @@ from promosift.llm import benchmark_leaks, byte_pairs, jaccard_join, language_mo
 from promosift.session import checkpointed, table, work_path
 
 
+def whole_rows(docs: DataFrame) -> F.Column:
+    """A row of ``docs`` as one column ``row``, which no column added beside it can replace."""
+    return F.struct(*docs.columns).alias("row")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fit none of the languages, or have no letters."""
+    """Drops documents that fit none of the languages, or have no letters.
+
+    Languages are learned from the labelled documents; if there are none, every
+    document stays.  Each row is judged by itself, repeated rows alike.
+    """
     models = language_models.train(docs)
-    return language_models.identify_language(docs, models).where("not rejected").select(docs.columns)
+    if models is None:
+        return docs
+    return language_models.identify_language(docs.select(whole_rows(docs), "text"), models, keep_text=False).where("not rejected").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,16 +47,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         F.max(F.col("own") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("rows"))
     marked = checkpointed(marked.where("not stays or rows > 1"))
     own = F.xxhash64(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")), F.xxhash64("text"))
-    rows = docs.withColumn("known", own)
+    rows = docs.select(whole_rows(docs), own.alias("known"))
     left = rows.join(marked.select("known"), "known", "left_anti")
     repeated = rows.join(marked.where("stays").select("known"), "known", "left_semi").dropDuplicates(["known"])
-    return left.union(repeated).select(docs.columns)
+    return left.union(repeated).select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that already occur earlier, and drops documents that end up empty."""
     cut = repeated_spans.remove_repeated_spans(docs).where("trim(text) != ''")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promosift.llm.columns import row_slices, text_buffer
+from promosift.llm.columns import bounded_batches, row_slices, text_buffer
 from promosift.llm.repeated_spans import Fingerprints
 from promosift.session import checkpointed, ship_package, table
 
@@ -266,6 +266,7 @@ def _encoded_blocks(docs: DataFrame, ranks: dict[bytes, int]):
     """Blocks of documents with encoded pieces, and the step that puts the documents together."""
     spark = docs.sparkSession
     ship_package(spark)
+    bounded_batches(spark)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lookup = rank_table(spark, ranks)
     shared = spark.sparkContext.broadcast(frequent_pieces(rows, lookup))  # SHARED_PIECES at most

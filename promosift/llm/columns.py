@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 # Bytes of text that one vectorised step works on.  A longer document is a
 # step of its own, so memory follows the longest document, not the batch.
 CHUNK_BYTES = 1 << 20
+# Bytes of rows that Spark hands to a Python worker at once.
+BATCH_BYTES = 4 << 20
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Let Python workers of this session take rows by size, not only by number.
+
+    Ten thousand long documents in one batch would fill buffers of a hundred
+    megabytes on both sides, which an executor keeps for its later tasks.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

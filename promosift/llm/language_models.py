@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promosift.llm.columns import fold, row_slices
+from promosift.llm.columns import bounded_batches, fold, row_slices
 from promosift.session import ship_package, table
 
 ORDER = 4
 DISCOUNT = 0.75
-# The labelled sample: documents per language, and the longest taken (characters).
+# The labelled sample: documents per language, and about how many characters they may have together.
 SAMPLE_DOCS = 400
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 4_000_000
+LEAST_DOCS = 8  # taken of a language whose texts are longer than that
 # A text is rejected when its cross-entropy lies this many deviations above its language's.
 REJECT_DEVIATIONS = 8.0
 # Share of the sample that is kept from counting, to measure those deviations.
@@ -202,14 +203,15 @@ class CharacterModels:
 
 
 def labelled_sample(docs: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> dict[str, list[str]]:
-    """About ``docs_per_language`` texts of each language, chosen by a hash of the id
-    among texts of at most ``SAMPLE_CHARS`` characters."""
-    usable = docs.where("lang is not null and text is not null").where(F.length("text") <= SAMPLE_CHARS)
-    counts = usable.groupBy("lang").count().collect()  # one row a language
+    """About ``docs_per_language`` texts of each language, chosen by a hash of the id;
+    fewer where they are so long that they exceed ``SAMPLE_CHARS`` together."""
+    usable = docs.where("lang is not null and text is not null")
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.avg(F.length("text")).alias("chars")).collect()  # one row a language
     place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 30)) / float(1 << 30)
     share = F.lit(0.0)
-    for r in counts:
-        share = F.when(F.col("lang") == r["lang"], docs_per_language / r["count"]).otherwise(share)
+    for r in sizes:
+        wanted = min(docs_per_language, max(LEAST_DOCS, SAMPLE_CHARS / max(r["chars"], 1)))
+        share = F.when(F.col("lang") == r["lang"], wanted / r["n"]).otherwise(share)
     samples: dict[str, list[str]] = {}
     for r in usable.where(place < share).select("lang", "text").orderBy("lang", "text").toLocalIterator():
         samples.setdefault(r.lang, []).append(r.text)
@@ -238,6 +240,7 @@ def identify_language(docs: DataFrame, models: CharacterModels | None, text: str
     """
     spark = docs.sparkSession
     ship_package(spark)
+    bounded_batches(spark)
     added = ["lang_pred", "score", "rejected"]
     docs = docs.drop(*added)
     shared = spark.sparkContext.broadcast(models)  # bounded by the labelled sample
