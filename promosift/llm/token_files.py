@@ -17,6 +17,7 @@ only parts that the manifest names count, which makes retries harmless.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import uuid
@@ -33,8 +34,8 @@ from promosift.session import checkpointed, ship_package, table, work_path
 from promosift.sources.archive import filesystem
 
 NULL_DOC = np.iinfo(np.int64).min
-# Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Distinct words whose ids a worker remembers; as many more stay that were used shortly before.
+REMEMBERED_WORDS = 500_000
 PART_SCHEMA = "part int, name string, width int, docs long, ids long"
 READ_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -55,20 +56,24 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
         self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, f"<u{self.width}").tobytes() for m in ["", *",.!?"]}
 
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
         """The word in the form that is encoded, and a mark that follows it.  Letters
-        and marks are encoded apart, and the tokenizer lower-cases ASCII letters."""
-        stem, mark = (word[:-1], word[-1]) if word[-1] in ",.!?" and word[:-1].isalpha() else (word, "")
+        and marks are encoded apart, unless lower case leaves a combining mark between
+        them; ASCII letters are lower-cased here, as the tokenizer would."""
+        stem, mark = (word[:-1], word[-1]) if word[-1] in ",.!?" and word[:-1].lower().isalpha() else (word, "")
         return (stem.lower() if stem.isascii() else stem), mark
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        new = {w: self._stem(w) for w in set().union(*words).difference(self.known)}
+            self.known, self.older = {"": b""}, self.known
+        unseen = set().union(*words).difference(self.known)
+        self.known.update((w, self.older[w]) for w in unseen & self.older.keys())
+        new = {w: self._stem(w) for w in unseen.difference(self.known)}
         stems = list({stem for stem, _ in new.values()}.difference(self.known))
         for encoding, stem in zip(self.tokenizer.encode_batch_fast(stems, add_special_tokens=False), stems):
             self.known[stem] = np.array(encoding.ids, f"<u{self.width}").tobytes()
@@ -77,6 +82,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@functools.lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a worker process, kept with the words it knows for later tasks."""
+    return WordEncoder(path)
+
+
 def _write_parts(folder: str, tokenizer: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -84,7 +95,7 @@ def _write_parts(folder: str, tokenizer: str, end_id: int):
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        task, encode = TaskContext.get(), WordEncoder(tokenizer)
+        task, encode = TaskContext.get(), word_encoder(tokenizer)
         end = np.array([end_id], f"<u{encode.width}").tobytes()
         name = f"{task.partitionId():06d}-{task.taskAttemptId()}"
         fs, root = filesystem(folder)

@@ -144,6 +144,17 @@ def test_token_files_hold_the_library_ids(docs, rows, none, tmp_path):
     assert token_files.write_token_files(none, str(tmp_path / "none"), path, end_id=1).count() == 0
 
 
+def test_word_encoder_equals_the_library(monkeypatch):
+    """Random strings, some of them with letters that lower case changes; words are forgotten and met again."""
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 500)
+    encode = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(12)
+    texts = ["".join(rng.choice("aBcéİßΣ1 .,!?'\u0307日\n") for _ in range(rng.randint(0, 9))) for _ in range(4_000)] * 2
+    expected = [e.ids for e in encode.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    got = [np.frombuffer(x, f"<u{encode.width}").tolist() for a in range(0, len(texts), 100) for x in encode(texts[a:a + 100])]
+    assert [t for t, g, e in zip(texts, got, expected) if g != e] == []
+
+
 def test_benchmark_leaks(spark, docs, none):
     rng = random.Random(9)
     items = [_text(rng, 40) for _ in range(4)]
