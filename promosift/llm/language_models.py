@@ -33,6 +33,8 @@ REJECT_DEVIATIONS = 8.0
 # Share of the sample that is kept from counting, to measure those deviations.
 CALIBRATION_SHARE = 0.25
 UNDETERMINED = "und"
+# Bytes of text judged in one step, which takes about 150 times as much memory.
+STEP_BYTES = 1 << 18
 
 _GAP = ORDER - 1  # boundary symbols between texts, so that no n-gram spans two
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -252,7 +254,7 @@ def identify_language(docs: DataFrame, models: CharacterModels | None, text: str
         model = shared.value
         for batch in batches:
             names, scores, rejected = [], [], []
-            for a, b in row_slices(batch.column(place)):
+            for a, b in row_slices(batch.column(place), STEP_BYTES):
                 texts = batch.column(place)[a:b].to_pylist()
                 got = model.identify(texts) if model else ([UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool))
                 names += got[0]
