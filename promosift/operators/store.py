@@ -80,8 +80,10 @@ def distinct_rows(deals: DataFrame) -> DataFrame:
     return deals.select(*STORED_DEAL_COLUMNS).distinct()
 
 
-def fresh_rows(deals: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
-    """Rows posted at or after ``as_of - days``; rows with an unreadable date stay."""
+def fresh_rows(deals: DataFrame, as_of: dt.datetime, days: int = 30, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows posted at or after ``as_of - days``; rows with an unreadable date stay.
+
+    ``keep`` names columns to carry besides the stored ones."""
     ts = parsed_time("created_at")
     cutoff = utc_instant(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    return deals.where(ts.isNull() | (ts >= cutoff)).select(*STORED_DEAL_COLUMNS)
+    return deals.where(ts.isNull() | (ts >= cutoff)).select(*STORED_DEAL_COLUMNS, *keep)

@@ -49,6 +49,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder for tables that later runs go on with.
+
+    ``shared_dir`` may be a part of ``spark.checkpoint.dir`` that Spark made for
+    this application only; this is the folder named in the setting itself.
+    """
+    own = shared_dir(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/")
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
