@@ -1,7 +1,7 @@
 """Named-entity tagging and the brand / product selection rules.
 
 Tagging turns a text column into ``array<struct<text, label>>`` in text order.
-Two backends share that output type:
+Three backends share that output type:
 
 * ``DictionaryTagger`` (default): terms of a lexicon table found in the text
   case-sensitively, left to right, the longest term first at each position,
@@ -9,6 +9,8 @@ Two backends share that output type:
   overlap.  The lexicon becomes one alternation pattern evaluated by the JVM
   regex engine (``regexp_extract_all``), so tagging stays inside Spark's
   generated code with no Python worker.
+* ``JoinedTagger``: the same rules for a lexicon of any size, which is joined
+  with the texts on each term's first words.
 * ``ModelTagger``: a caller-supplied statistical model run in an iterator
   pandas UDF; the model is loaded once per Python worker and reused for
   every batch.
@@ -28,6 +30,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promosift.operators.rows import one_per_key
+from promosift.operators.vocabulary import with_entries
 from promosift.schemas import ENTITIES
 from promosift.session import collect_bounded, ship_package
 
@@ -38,8 +42,8 @@ BRAND_PRIORITY = ("ORG", "PERSON")
 MISSING = "NULL"
 
 # The regex backend compiles the whole lexicon into one prefix-trie pattern
-# that travels with every task; this bounds its size.
-MAX_LEXICON_TERMS = 200_000
+# that travels with every task; larger lexicons are joined.
+MAX_LEXICON_TERMS = 20_000
 
 _WORD = "A-Za-z0-9_"
 
@@ -92,8 +96,18 @@ def lexicon_pattern(terms: list[str]) -> str:
     return f"(?<![{_WORD}])(?:{_trie_alternation(root)})(?![{_WORD}])"
 
 
-class DictionaryTagger:
-    """Tag entities from a ``(term, label)`` lexicon table."""
+class ColumnTagger:
+    """A tagger whose ``entities`` is an expression on one row, also in a stream."""
+
+    per_row = True
+
+    def tag(self, df: DataFrame, text: str = "text", out: str = "entities") -> DataFrame:
+        """``df`` with the entities of its texts in column ``out``."""
+        return df.withColumn(out, self.entities(text))
+
+
+class DictionaryTagger(ColumnTagger):
+    """Tag entities from a ``(term, label)`` lexicon table of at most ``MAX_LEXICON_TERMS``."""
 
     def __init__(self, lexicon: DataFrame, term_col: str = "term", label_col: str = "label"):
         rows = collect_bounded(
@@ -118,6 +132,48 @@ class DictionaryTagger:
         return F.coalesce(tagged, F.array().cast(ENTITIES))
 
 
+# A term's key: its first two words and what stands between them, else its only
+# word, or its first character if that belongs to no word.  All begin where a
+# match may begin, so a text that holds the term has its key as well.
+_FIRST_WORDS = f"^(?:[{_WORD}]+(?:[^{_WORD}]+[{_WORD}]+)?|[^{_WORD}])"
+_TEXT_KEYS = [(f"[{_WORD}]+", 0), (f"(?<![{_WORD}])(?=([{_WORD}]+[^{_WORD}]+[{_WORD}]+))", 1), (f"(?<![{_WORD}])[^{_WORD}]", 0)]
+
+
+class JoinedTagger:
+    """Tag entities from a ``(term, label)`` lexicon table of any size.
+
+    Texts meet the terms that begin with the same words; the few that a text
+    contains make up a pattern of its own, which applies the rules of
+    ``DictionaryTagger``.  Works on batches only, as it groups rows.
+    """
+
+    per_row = False
+
+    def __init__(self, lexicon: DataFrame, term_col: str = "term", label_col: str = "label"):
+        terms = lexicon.select(F.col(term_col).alias("term"), F.col(label_col).alias("label")).where("term != ''")
+        escaped = F.regexp_replace("term", r"([\x00-\x7F&&[^A-Za-z0-9]])", r"\\$1")
+        entry = F.struct((-F.length("term")).alias("order"), "term", "label", escaped.alias("pattern"))
+        self.entries = one_per_key(terms, "term").select(F.regexp_extract("term", _FIRST_WORDS, 0).alias("key"), entry.alias("entry"))
+
+    def tag(self, df: DataFrame, text: str = "text", out: str = "entities") -> DataFrame:
+        """``df`` with the entities of its texts in column ``out``."""
+        keys = F.concat(*[F.regexp_extract_all("__text", F.lit(pattern), F.lit(group)) for pattern, group in _TEXT_KEYS])
+        found = with_entries(df, text, keys, self.entries, "__terms", F.contains("__text", F.col("entry.term")))
+        terms = F.array_sort("__terms")  # the longest first
+        choice = F.array_join(F.transform(terms, lambda t: t["pattern"]), "|")
+        pattern = F.concat(F.lit(f"(?<![{_WORD}])(?:"), choice, F.lit(f")(?![{_WORD}])"))
+        labels = F.map_from_arrays(F.transform("__terms", lambda t: t["term"]), F.transform("__terms", lambda t: t["label"]))
+        matches = F.regexp_extract_all(text, pattern, F.lit(0))
+        tagged = F.transform(matches, lambda m: F.struct(m.alias("text"), F.try_element_at(labels, m).alias("label")))
+        return found.withColumn(out, F.coalesce(tagged, F.array().cast(ENTITIES))).drop("__terms")
+
+
+def lexicon_tagger(lexicon: DataFrame, term_col: str = "term", label_col: str = "label") -> DictionaryTagger | JoinedTagger:
+    """The tagger that suits the size of the lexicon."""
+    small = lexicon.limit(MAX_LEXICON_TERMS + 1).count() <= MAX_LEXICON_TERMS
+    return (DictionaryTagger if small else JoinedTagger)(lexicon, term_col, label_col)
+
+
 _MODELS: dict[str, object] = {}
 
 
@@ -128,7 +184,7 @@ def loaded_model(key: str, load: Callable[[], object]) -> object:
     return _MODELS[key]
 
 
-class ModelTagger:
+class ModelTagger(ColumnTagger):
     """Tag entities with a statistical model supplied as a loader.
 
     ``load_model`` is called at most once per Python worker process; the
@@ -201,7 +257,7 @@ def add_brand_product(df: DataFrame, tagger, text: str = "text", missing=MISSING
     """
     tmp = "__entities"
     return (
-        df.withColumn(tmp, tagger.entities(text))
+        tagger.tag(df, text, tmp)
         .withColumn("brand", brand(tmp, missing))
         .withColumn("product", product(tmp, missing))
         .drop(tmp)

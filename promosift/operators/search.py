@@ -18,7 +18,8 @@ from promosift.functions.patterns import tokens
 from promosift.functions.records import author_line, full_text
 from promosift.functions.timefmt import parsed_time, utc_instant
 from promosift.operators.rows import one_per_key
-from promosift.session import checkpointed, collect_bounded
+from promosift.operators.vocabulary import with_entries
+from promosift.session import checkpointed
 
 
 def _distinct_posts(df: DataFrame) -> DataFrame:
@@ -105,18 +106,16 @@ def dollar_sign_posts(posts: DataFrame) -> DataFrame:
     return _distinct_posts(hits)
 
 
-# Tracked terms are inlined into plans as one literal array.
-MAX_TRACK_TERMS = 100_000
+# Up to so many tracked terms are written into plans as one array; more are joined.
+MAX_TRACK_TERMS = 10_000
 
 
-def collect_terms(terms: DataFrame, col: str = "term") -> list[str]:
-    """Tracked terms lower-cased with repeats merged (a small, size-checked list)."""
-    rows = collect_bounded(
-        terms.select(F.lower(F.col(col)).alias("t")).where(F.col("t").isNotNull()).distinct(),
-        MAX_TRACK_TERMS,
-        "track terms",
-    )
-    return sorted(r[0] for r in rows)
+def collect_terms(terms: DataFrame, col: str = "term") -> list[str] | DataFrame:
+    """Tracked terms lower-cased with repeats merged: a list, or a table with column
+    ``term`` if there are more than ``MAX_TRACK_TERMS``."""
+    rows = terms.select(F.lower(F.col(col)).alias("term")).where(F.col("term").isNotNull()).distinct()
+    few = rows.limit(MAX_TRACK_TERMS + 1).collect()
+    return rows if len(few) > MAX_TRACK_TERMS else sorted(r[0] for r in few)
 
 
 def matched_terms(terms: list[str], text="text") -> Column:
@@ -124,17 +123,31 @@ def matched_terms(terms: list[str], text="text") -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.coalesce(tokens(text), F.array()), lambda t: t.isin(terms))))
 
 
-def top_terms_daily(posts: DataFrame, terms: list[str], n: int = 5) -> DataFrame:
+def _matches(posts: DataFrame, terms: list[str] | DataFrame, text: str) -> tuple[DataFrame, Column]:
+    """``posts``, joined with the terms if these are a table, and the terms that each one matched."""
+    if isinstance(terms, list):
+        return posts, matched_terms(terms, text)
+    entries = terms.select(F.col("term").alias("key"), F.col("term").alias("entry"))
+    found = with_entries(posts, text, tokens("__text"), entries, "matched")
+    return found, F.coalesce(F.array_sort("matched"), F.array().cast("array<string>"))
+
+
+def with_matched_terms(posts: DataFrame, terms: list[str] | DataFrame, text: str = "text") -> DataFrame:
+    """``posts`` with ``matched``: the distinct tracked terms equal to a token of the
+    text, in code-point order.  Terms in a table are joined, which needs a batch."""
+    rows, matched = _matches(posts, terms, text)
+    return rows.withColumn("matched", matched)
+
+
+def top_terms_daily(posts: DataFrame, terms: list[str] | DataFrame, n: int = 5) -> DataFrame:
     """Per UTC day, the tracked terms matched by the most distinct posts, ties kept.
 
     Each post's tokens are intersected with the term list first, so only
     matches are exploded; the day/term counts are partial aggregates and the
     rank limit is applied per day before the final shuffle.
     """
-    dated = posts.where(F.col("id").isNotNull()).select(
-        "id", F.to_date(parsed_time("created_at")).alias("day"),
-        F.explode(matched_terms(terms)).alias("term"),
-    )
+    rows, matched = _matches(posts.where(F.col("id").isNotNull()).select("id", "created_at", "text"), terms, "text")
+    dated = rows.select("id", F.to_date(parsed_time("created_at")).alias("day"), F.explode(matched).alias("term"))
     hits = dated.where(F.col("day").isNotNull())
     counts = hits.groupBy("day", "term").agg(F.countDistinct("id").alias("posts"))
     w = Window.partitionBy("day").orderBy(F.col("posts").desc())

@@ -20,8 +20,8 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "raw_posts")
 
 
-def _tagger(spark: SparkSession, root: str) -> E.DictionaryTagger:
-    return E.DictionaryTagger(table(spark, root, "entity_lexicon"))
+def _tagger(spark: SparkSession, root: str) -> E.DictionaryTagger | E.JoinedTagger:
+    return E.lexicon_tagger(table(spark, root, "entity_lexicon"))
 
 
 def known_author_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -71,25 +71,21 @@ def post_links(spark: SparkSession, root: str) -> DataFrame:
 
 def post_entities(spark: SparkSession, root: str) -> DataFrame:
     """id and the tagged entities of every archived line."""
-    tagger = _tagger(spark, root)
-    return _raw(spark, root).select("id", tagger.entities("text").alias("entities"))
+    return _tagger(spark, root).tag(_raw(spark, root).select("id", "text")).select("id", "entities")
 
 
 def post_entity_buckets(spark: SparkSession, root: str) -> DataFrame:
     """id and the ORG, PRODUCT, WORK_OF_ART and PERSON entity lists of every line."""
-    tagger = _tagger(spark, root)
-    tagged = _raw(spark, root).select("id", tagger.entities("text").alias("entities"))
+    tagged = _tagger(spark, root).tag(_raw(spark, root).select("id", "text"))
     return tagged.select("id", *E.bucket_columns("entities"))
 
 
 def post_brands(spark: SparkSession, root: str) -> DataFrame:
-    tagger = _tagger(spark, root)
-    return _raw(spark, root).select("id", "text", E.brand(tagger.entities("text")).alias("brand"))
+    return _tagger(spark, root).tag(_raw(spark, root).select("id", "text")).select("id", "text", E.brand().alias("brand"))
 
 
 def post_products(spark: SparkSession, root: str) -> DataFrame:
-    tagger = _tagger(spark, root)
-    return _raw(spark, root).select("id", "text", E.product(tagger.entities("text")).alias("product"))
+    return _tagger(spark, root).tag(_raw(spark, root).select("id", "text")).select("id", "text", E.product().alias("product"))
 
 
 def post_brands_products(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +101,7 @@ def post_entities_by_model(spark: SparkSession, root: str) -> DataFrame:
     folder, and the model backend loads that table once per Python worker.
     """
     raw = _raw(spark, root)
-    tagged = raw.select("text", _tagger(spark, root).entities("text").alias("entities"))
+    tagged = _tagger(spark, root).tag(raw.select("text"))
     model_path = work_path(spark, "entity-model")
     M.train_counts(tagged).write.parquet(model_path)
     model = E.ModelTagger(M.span_model_loader(model_path), spark)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from promosift.functions.records import compact_columns
 from promosift.operators.deals import extract_deals
-from promosift.operators.entities import DictionaryTagger
+from promosift.operators.entities import lexicon_tagger
 from promosift.operators.store import distinct_rows, fresh_rows
 from promosift.plans.loading import new_deals
 from promosift.schemas import STORED_DEAL, STORED_DEAL_COLUMNS
@@ -116,5 +116,5 @@ def refreshed_deals(spark: SparkSession, root: str, path: str | None = None) ->
     path = path or f"{lasting_dir(spark)}/deals-{zlib.crc32(root.rstrip('/').encode()):08x}"
     deals = open_deals_table(spark, path, table(spark, root, "deal_store"))
     refresh(deals, table(spark, root, "raw_posts"), table(spark, root, "stream_messages"),
-            table(spark, root, "known_authors"), DictionaryTagger(table(spark, root, "entity_lexicon")))
+            table(spark, root, "known_authors"), lexicon_tagger(table(spark, root, "entity_lexicon")))
     return deals.read()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promosift.functions.records import stream_record_columns
-from promosift.operators.entities import DictionaryTagger
+from promosift.operators.entities import lexicon_tagger
 from promosift.operators.pricing import below_stored, priced_deals, record_lows
 from promosift.schemas import STORED_DEAL, STORED_DEAL_COLUMNS, STREAM_RECORD
 from promosift.session import checkpointed, ensure_utc, table, work_path
@@ -30,10 +30,18 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return FD.feed_source(spark, root, FEED_TABLE)
 
 
-def _terms(spark: SparkSession, root: str) -> list[str]:
+def _terms(spark: SparkSession, root: str) -> list[str] | DataFrame:
     return FD.track_terms(table(spark, root, "track_terms"))
 
 
+def _tracked(spark: SparkSession, root: str) -> DataFrame:
+    """The stream of posts that match a tracked term, with ``seq`` and ``matched``."""
+    posts, terms = FD.posts(_feed(spark, root), keep=["seq"]), _terms(spark, root)
+    if isinstance(terms, list):
+        return FD.track_filter(posts, terms)
+    return SK.batchwise(posts, lambda batch: FD.track_filter(batch, terms), "tracked-posts")
+
+
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
     """Typed fields of every feed message, undecodable ones kept in ``corrupt``."""
     ensure_utc(spark)
@@ -58,10 +66,7 @@ def ingested_records(spark: SparkSession, root: str) -> DataFrame:
 
 def tracked_posts(spark: SparkSession, root: str) -> DataFrame:
     """Post messages matching a tracked term: seq, id and the terms matched."""
-    posts = FD.posts(_feed(spark, root), keep=["seq"])
-    hits = FD.track_filter(posts, _terms(spark, root)).select(
-        "seq", F.col("id_str").alias("id"), "matched"
-    )
+    hits = _tracked(spark, root).select("seq", F.col("id_str").alias("id"), "matched")
     return _run_parquet(spark, hits, "tracked")
 
 
@@ -80,8 +85,7 @@ def captured_records(spark: SparkSession, root: str, quota: int | None = None) -
     With a ``quota`` the stream carries a streaming limit, so no more than
     ``quota`` records are ever written.
     """
-    posts = FD.posts(_feed(spark, root))
-    hits = FD.track_filter(posts, _terms(spark, root)).select(*stream_record_columns())
+    hits = _tracked(spark, root).select(*stream_record_columns())
     return capture_to_json(spark, hits.limit(quota) if quota else hits)
 
 
@@ -134,8 +138,11 @@ def hourly_track_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_deals(spark: SparkSession, root: str) -> DataFrame:
-    tagger = DictionaryTagger(table(spark, root, "entity_lexicon"))
-    return FD.stream_deal_rows(_feed(spark, root), table(spark, root, "known_authors"), tagger)
+    tagger = lexicon_tagger(table(spark, root, "entity_lexicon"))
+    authors = table(spark, root, "known_authors")
+    if tagger.per_row:
+        return FD.stream_deal_rows(_feed(spark, root), authors, tagger)
+    return SK.batchwise(_feed(spark, root), lambda batch: FD.stream_deal_rows(batch, authors, tagger), "tagged-deals")
 
 
 def streamed_deals(spark: SparkSession, root: str) -> DataFrame:

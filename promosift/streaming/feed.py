@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from promosift.functions.records import compact_columns, stream_record_columns
 from promosift.functions.timefmt import parsed_time
 from promosift.operators.deals import extract_deals
-from promosift.operators.search import collect_terms, matched_terms
+from promosift.operators.search import collect_terms, with_matched_terms
 from promosift.schemas import FEED_MESSAGE, RAW_JSON_LINE
 
 def feed_source(spark: SparkSession, folder: str, table: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -101,15 +101,16 @@ def quarantine(messages: DataFrame) -> DataFrame:
     )
 
 
-def track_terms(terms: DataFrame, col: str = "term") -> list[str]:
-    """Tracked terms lower-cased with repeats merged (a small, size-checked list)."""
+def track_terms(terms: DataFrame, col: str = "term") -> list[str] | DataFrame:
+    """Tracked terms lower-cased with repeats merged: a list, or a table if they are many."""
     return collect_terms(terms, col)
 
 
-def track_filter(posts_df: DataFrame, terms: list[str]) -> DataFrame:
-    """Posts matching at least one tracked term, with the terms they matched."""
-    m = posts_df.withColumn("matched", matched_terms(terms))
-    return m.where(F.size("matched") > 0)
+def track_filter(posts_df: DataFrame, terms: list[str] | DataFrame) -> DataFrame:
+    """Posts matching at least one tracked term, with the terms they matched.
+
+    A stream takes a list only; a table of terms needs batches."""
+    return with_matched_terms(posts_df, terms).where(F.size("matched") > 0)
 
 
 # ---------------------------------------------------------------------------
@@ -143,7 +144,7 @@ def first_arrivals(arrivals: DataFrame) -> DataFrame:
     ).select("id_str", "first.*", "copies")
 
 
-def hourly_term_counts(first_posts: DataFrame, terms: list[str]) -> DataFrame:
+def hourly_term_counts(first_posts: DataFrame, terms: list[str] | DataFrame) -> DataFrame:
     """Distinct posts per UTC hour of posting and tracked term.
 
     ``first_posts`` holds one row per post id (its first copy) with
@@ -151,9 +152,8 @@ def hourly_term_counts(first_posts: DataFrame, terms: list[str]) -> DataFrame:
     out.  Each post's tokens are intersected with the terms before the
     explode, and the counts are partial aggregates.
     """
-    dated = first_posts.select(
-        F.date_trunc("hour", parsed_time("created_at")).alias("hour_start"),
-        F.explode(matched_terms(terms)).alias("term"),
+    dated = with_matched_terms(first_posts, terms).select(
+        F.date_trunc("hour", parsed_time("created_at")).alias("hour_start"), F.explode("matched").alias("term")
     )
     return (
         dated.where(F.col("hour_start").isNotNull())

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from promosift.session import work_path
+
 # Records per output file of a capture, as the capture tool has always used.
 CAPTURE_FILE_RECORDS = 1001
 
@@ -21,6 +24,24 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return q
 
 
+def batchwise(stream: DataFrame, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """The stream of what ``step`` makes of each batch of ``stream``.
+
+    For steps that a streaming plan can't hold, such as grouping the rows of one
+    batch.  Everything available is processed first and lands in a folder of its
+    own, batch by batch; a batch that is run again replaces its files.
+    """
+    spark = stream.sparkSession
+    landing = work_path(spark, name)
+    step(spark.createDataFrame([], stream.schema)).write.parquet(f"{landing}/batch-none")  # a feed may be empty
+    schema = spark.read.parquet(f"{landing}/batch-none").schema
+    run_available(
+        stream.writeStream.option("checkpointLocation", work_path(spark, f"{name}-checkpoint"))
+        .foreachBatch(lambda batch, i: step(batch).write.mode("overwrite").parquet(f"{landing}/batch-{i}"))
+    )
+    return spark.readStream.schema(schema).parquet(f"{landing}/batch-*")
+
+
 QUOTA_METRIC = "capture"
 
 
