@@ -94,20 +94,24 @@ def rolling_json_records(spark: SparkSession, root: str, cap: int = SK.CAPTURE_F
     return capture_to_json(spark, FD.records(_feed(spark, root)), cap)
 
 
-def bounded_capture(spark: SparkSession, root: str, quota: int = DEFAULT_QUOTA,
-                    continuous: bool = False) -> DataFrame:
+def bounded_capture(spark: SparkSession, root: str, quota: int = DEFAULT_QUOTA, continuous: bool = False,
+                    out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Records until the quota is written, then the capture stops.
 
     By default everything that has arrived is processed (``availableNow``);
     with ``continuous`` the capture keeps polling the feed and is stopped as
-    soon as the quota has been written.
+    soon as the quota has been written.  A capture that goes on from ``out`` and
+    ``checkpoint`` of an earlier run counts what that run wrote, and doesn't
+    start at all if the quota is reached.
     """
-    records = SK.counted(FD.records(_feed(spark, root)).limit(quota))
-    if not continuous:
-        return capture_to_json(spark, records)
-    out, ckpt = work_path(spark, "capture"), work_path(spark, "capture-checkpoint")
-    query = SK.json_lines_writer(records, out, ckpt).trigger(processingTime="1 second").start()
-    SK.stop_at_quota(query, quota)
+    out, checkpoint = out or work_path(spark, "capture"), checkpoint or work_path(spark, "capture-checkpoint")
+    left = quota - SK.written_records(spark, out)
+    if left > 0:
+        query = SK.json_lines_writer(SK.counted(FD.records(_feed(spark, root)).limit(quota)), out, checkpoint)
+        if continuous:
+            SK.stop_at_quota(query.trigger(processingTime="1 second").start(), left)
+        else:
+            SK.run_available(query)
     return spark.read.schema(STREAM_RECORD).json(out)
 
 

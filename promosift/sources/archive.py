@@ -19,6 +19,7 @@ import bz2
 import posixpath
 import tarfile
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -140,8 +141,13 @@ TAR_MEMBER = T.StructType([
 ])
 
 
+# Bytes of members that one task expands; compressed posts grow about tenfold.
+TASK_BYTES = 64 << 20
+
+
 def _index(folder: str):
-    """Per archive, the member names with the byte offset and size of their data.
+    """Per archive, the member names with the byte offset and size of their data;
+    one row with a null member for an archive that is missing.
 
     A plain tar is walked header by header, seeking over member data, so the
     index costs one 512-byte read per member whatever the archive's size.
@@ -154,6 +160,7 @@ def _index(folder: str):
             for name in names["archive"]:
                 path = posixpath.join(base, name)
                 if fsys.get_file_info(path).type != pafs.FileType.File:
+                    yield pd.DataFrame({"archive": [name], "member": [None], "offset": [0], "size": [0]})
                     continue
                 rows = {"archive": [], "member": [], "offset": [], "size": []}
                 with fsys.open_input_file(path) as f, tarfile.open(fileobj=f, mode="r:") as tar:
@@ -204,39 +211,66 @@ def _read_members(folder: str):
 
 
 def tar_members(manifest: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
-    """archive, member, offset, size for every member of the archives a manifest names."""
+    """archive, member, offset, size for every member of the archives a manifest names;
+    an archive without a tar file has one row whose member is null."""
     spark = manifest.sparkSession
     ship_package(spark)
     n = tasks or spark.sparkContext.defaultParallelism
     return manifest_names(manifest).repartition(n).mapInPandas(_index(folder), TAR_MEMBER)
 
 
+def _expanded(members: DataFrame, folder: str, tasks: int | None) -> DataFrame:
+    size = members.agg(F.sum("size")).first()[0] or 0
+    n = tasks or max(members.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    return members.where("member is not null").repartition(n).mapInPandas(_read_members(folder), TAR_LINE)
+
+
 def scan_tar_archives(manifest: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
     """One row per JSON line of every archive the manifest names: archive, member, line.
 
     Two stages, so one very large archive never lands on a single task:
     the archives are indexed (member offsets and sizes), then the members
-    are spread round-robin over ``tasks`` partitions (default: the session's
-    default parallelism) and each task seeks to its members and decompresses
-    them in bounded chunks.  Archives named but absent give no rows.
+    are spread round-robin over ``tasks`` partitions (default: one for each
+    ``TASK_BYTES``, and one a core at least) and each task seeks to its members
+    and decompresses them in bounded chunks.  Archives named but absent give no
+    rows; ``scan_tar_posts`` lists them.
     """
-    spark = manifest.sparkSession
-    n = tasks or spark.sparkContext.defaultParallelism
-    members = checkpointed(tar_members(manifest, folder, n))
-    return members.repartition(n).mapInPandas(_read_members(folder), TAR_LINE)
+    return _expanded(checkpointed(tar_members(manifest, folder, tasks)), folder, tasks)
+
+
+@dataclass
+class TarScan:
+    """``posts`` as raw post rows; ``rejected`` lines that are not JSON, with archive, member
+    and line; and the ``missing`` archives that the manifest lists."""
+
+    posts: DataFrame
+    rejected: DataFrame
+    missing: DataFrame
+
+
+def scan_tar_posts(manifest: DataFrame, folder: str, tasks: int | None = None) -> TarScan:
+    """Every line of the archives a manifest names, parsed with the fixed schema.
+
+    The archives are indexed once, and expanded once as long as only the posts
+    are used; ``rejected`` expands them again, as broken lines are rare and a
+    copy of all posts is not.
+    """
+    members = checkpointed(tar_members(manifest, folder, tasks))
+    parsed = parse_lines(_expanded(members, folder, tasks))
+    return TarScan(parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT),
+                   parsed.where(F.col(CORRUPT).isNotNull()).select("archive", "member", F.col(CORRUPT).alias("line")),
+                   members.where("member is null").select("archive"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Tar lines parsed into raw post rows with the same schema as the JSON scan."""
-    parsed = lines.select(
-        "archive", "member", "line",
-        F.when(F.col("line").rlike(r"^\s*\{"), F.from_json("line", RAW_JSON_LINE)).alias("p"),
-    )
+    schema = T.StructType([*RAW_JSON_LINE.fields, T.StructField(CORRUPT, T.StringType())])
+    parsed = lines.select("archive", "member", "line", F.from_json("line", schema, {"columnNameOfCorruptRecord": CORRUPT}).alias("p"))
     post_cols = [f.name for f in POST_FIELDS]
     return parsed.select(
         "archive", "member",
         *[F.col(f"p.{c}").alias(c) for c in post_cols if c != "timestamp_ms"],
         F.coalesce(F.col("p.timestamp_ms"), F.col("p.delete.timestamp_ms")).alias("timestamp_ms"),
         F.col("p.delete.status.id").alias("deleted_status_id"),
-        F.when(F.col("p").isNull(), F.col("line")).alias(CORRUPT),
+        F.when(F.col("p").isNull(), F.col("line")).otherwise(F.col(f"p.{CORRUPT}")).alias(CORRUPT),
     ).select(*RAW_POST_COLUMNS, CORRUPT)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from promosift.schemas import STREAM_RECORD
 from promosift.session import work_path
 
 # Records per output file of a capture, as the capture tool has always used.
@@ -96,6 +98,16 @@ def json_lines_writer(records: DataFrame, out: str, checkpoint: str,
     )
 
 
+def written_records(spark: SparkSession, out: str) -> int:
+    """Records that the capture in ``out`` has committed; 0 if it never ran."""
+    try:
+        return spark.read.schema(STREAM_RECORD).json(out).count()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
 def parquet_writer(rows: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
     return (
         rows.writeStream.format("parquet")

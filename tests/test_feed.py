@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 
 import duckdb
 import pytest
@@ -201,3 +202,13 @@ def test_price_alerts_equal_a_scan_of_the_stored_deals(spark, sf001):
     assert len(want) > 0
     assert sorted(map(str, got["post_id"])) == sorted(str(r[0]) for r in want)
     assert sorted(got["previous_min"]) == sorted(type(got["previous_min"][0])(str(r[5])) for r in want)
+
+
+@pytest.mark.parametrize("continuous", [False, True])
+def test_a_capture_started_again_stops_at_its_quota(spark, sf0001, tmp_path, continuous):
+    """The second start writes nothing and ends at once; a larger quota goes on where the first ended."""
+    where = {"out": str(tmp_path / "capture"), "checkpoint": str(tmp_path / "checkpoint"), "continuous": continuous}
+    assert FJ.bounded_capture(spark, sf0001, quota=30, **where).count() == 30
+    files = sorted(os.listdir(where["out"]))
+    assert FJ.bounded_capture(spark, sf0001, quota=30, **where).count() == 30
+    assert sorted(os.listdir(where["out"])) == files

@@ -6,6 +6,7 @@ All posts, names and texts below are made up for the test.
 from __future__ import annotations
 
 import bz2
+import collections
 import io
 import json
 import os
@@ -14,8 +15,13 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from promosift.schemas import RAW_POST_COLUMNS, STORED_DEAL_COLUMNS
+from promosift.operators.entities import lexicon_tagger
+from promosift.plans import deals as deal_jobs
+from promosift.plans import loading as L
+from promosift.schemas import DEAL_COLUMNS, RAW_POST_COLUMNS, STORED_DEAL_COLUMNS
+from promosift.session import ensure_utc
 from promosift.sources import archive as A
+from promosift.sources import captures as R
 from promosift.sources import compact_store as C
 from promosift.sources import jdbc as J
 
@@ -71,7 +77,9 @@ def test_compaction_replaces_only_chosen_months(spark, tmp_path):
     table = str(tmp_path / "compact")
     raw = A.read_json_archive(spark, root)
     first = C.compact_archive(raw, table)
-    assert first.count() == 5
+    assert first.count() == 4
+    broken = C.read_rejected(spark, table).collect()
+    assert [tuple(r) for r in broken] == [("postdump-2025-07-02.tar", "2025/07/02/08/30.json.bz2", CUT_OFF, 2025, 7)]
     back = C.read_month(spark, table, 2025, 6)
     assert back.count() == 3
     row = back.where(F.col("text") == "late €").first()
@@ -80,7 +88,7 @@ def test_compaction_replaces_only_chosen_months(spark, tmp_path):
     for _ in range(2):
         C.write_months(C.compact_rows(raw.where(F.col("id") == 1), [6]), table)
         assert C.read_month(spark, table, 2025, 6).count() == 1
-        assert C.read_month(spark, table, 2025, 7).count() == 2
+        assert C.read_month(spark, table, 2025, 7).count() == 1
     plan = C.read_month(spark, table, 2025, 7)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "month" in plan
 
@@ -156,3 +164,90 @@ def test_a_month_rewritten_without_rows_is_emptied(spark, sf0001, tmp_path):
     assert C.compact_archive(raw.limit(0), table, [7]).count() == 0
     after = {r.month: r["count"] for r in C.read_months(spark, table).groupBy("month").count().collect()}
     assert after == {m: n for m, n in before.items() if m != 7}
+
+
+def test_compaction_reads_the_archive_once(spark, tmp_path):
+    """Both tables come from one pass, and a month without lines loses its rejected lines too."""
+    root, table = str(tmp_path / "archive"), str(tmp_path / "compact")
+    _write_archive(root)
+    passes = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    raw = A.read_json_archive(spark, root)
+    C.compact_archive(raw.mapInPandas(count, raw.schema), table)
+    assert passes.value == 5
+    C.compact_archive(raw.limit(0), table, [7])
+    assert C.read_rejected(spark, table).count() == 0 and C.read_months(spark, table).count() == 3
+
+
+def test_tar_posts_report_broken_lines_and_missing_archives(spark, tmp_path):
+    folder = tmp_path / "tars"
+    folder.mkdir()
+    by_archive = {}
+    for archive, member, post in POSTS:
+        by_archive.setdefault(archive, {}).setdefault(member, []).append(json.dumps(post, ensure_ascii=False))
+    by_archive["postdump-2025-07-02.tar"]["2025/07/02/08/30.json.bz2"].append(CUT_OFF)
+    for archive, members in by_archive.items():
+        with tarfile.open(folder / archive, "w") as tar:
+            for member, lines in members.items():
+                data = bz2.compress("\n".join(lines).encode())
+                info = tarfile.TarInfo(member)
+                info.size = len(data)
+                tar.addfile(info, io.BytesIO(data))
+    lines = ["postdump-2025-07-02.tar\r", " postdump-2025-06-01.tar", "postdump-2025-08-01.tar", "postdump-2025-08-01.tar ", ""]
+    scan = A.scan_tar_posts(spark.createDataFrame([(x,) for x in lines], "line string"), f"file:{folder}")
+    assert scan.posts.columns == RAW_POST_COLUMNS
+    assert sorted((r.archive, r.member, str(r.id), str(r.deleted_status_id)) for r in scan.posts.collect()) == sorted(
+        (a, m, str(p.get("id")), "1" if "delete" in p else "None") for a, m, p in POSTS)
+    assert [tuple(r) for r in scan.rejected.collect()] == [("postdump-2025-07-02.tar", "2025/07/02/08/30.json.bz2", CUT_OFF)]
+    assert [r.archive for r in scan.missing.collect()] == ["postdump-2025-08-01.tar"]
+
+
+def test_json_captures(spark, tmp_path):
+    """Arrays in any layout; files that are not one complete array are reported."""
+    record = {"id": "1", "user_name": "A", "text": "two\nlines \u2028 é 😀 \"q\" \\ ]", "followers_count": 5, "retweets": None, "is_retweet": True}
+    good = {"indented.json": json.dumps([record, record], indent=4), "raw/one_line.json": " \n" + json.dumps([record], ensure_ascii=False) + "\n",
+            "none.json": "[]", "other.json": json.dumps([{"id": 7, "more": [1]}, 3, None])}
+    bad = {"cut.json": good["indented.json"][:-3], "object.json": json.dumps(record), "two.json": "[] []", "after.json": "[] x", "empty.json": " \n"}
+    for name, text in (good | bad).items():
+        path = tmp_path / "captures" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+    scan = R.read_captures(spark, str(tmp_path / "captures"))
+    rows = [tuple(r) for r in scan.records.collect()]
+    want = ("1", "A", None, None, 5, record["text"], None, None, True)
+    assert rows.count(want) == 3 and len(rows) == 6 and sum(r[0] == "7" for r in rows) == 1
+    rejected = {os.path.basename(r.file): r.reason for r in scan.rejected.collect()}
+    assert set(rejected) == set(bad) and rejected["empty.json"] == "empty"
+
+
+def test_deals_load_into_a_database(spark, sf0001, tmp_path):
+    ensure_utc(spark)
+    conn, posts = _derby_env(), str(tmp_path / "posts")
+    C.write_months(C.compact_rows(spark.read.parquet(f"{sf0001}/raw_posts.parquet")), posts)
+    authors, lexicon = (spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("known_authors", "entity_lexicon"))
+    load = lambda months=None, **k: L.load_deals_sql(C.read_months(spark, posts), authors, lexicon_tagger(lexicon), "LOADED", conn, months, **k)
+    bag = lambda df: collections.Counter(tuple(r) for r in df.collect())
+    stored = lambda: bag(spark.read.jdbc(conn.url, "LOADED", properties=conn.properties).select(*DEAL_COLUMNS))
+    months = sorted(r.month for r in C.read_months(spark, posts).select("month").distinct().collect())
+    first = load(months[:2], writers=1).per_month.collect() + load(months[2:]).per_month.collect()
+    every = bag(deal_jobs.archive_deals(spark, sf0001))
+    assert stored() == every and sum(r.deals for r in first) == sum(every.values()) and {r.month for r in first} <= set(months)
+    load(months[-1:])
+    assert sum(stored().values()) == sum(every.values()) + sum(r.deals for r in first if r.month == months[-1])
+
+
+def test_parallel_ranges_follow_the_distribution(spark):
+    """Eight ranges over counts of which most are small, and rows without a count."""
+    conn = _derby_env()
+    n = F.when(F.col("id") % 10 > 0, F.pow(1.01, F.col("id") % 1500).cast("long") + F.col("id") % 97)
+    rows = spark.range(6_000).select(*[(n if c == "follower_count" else F.lit("x")).alias(c) for _, c in enumerate(
+        ["created_at", "text", "username", "product", "Price", "brand", "follower_count", "url"])])
+    J.append_rows(rows, "SKEWED", conn)
+    parts = J.read_board_columns(spark, "SKEWED", conn, ranges=8)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id().alias("p"), F.col("Followers").isNull().alias("none")).count().collect()]
+    assert sum(sizes) == 6_000 and len(sizes) == 9 and all(300 <= s <= 1_200 for s in sizes)
