@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Bytes of text that one vectorised step works on.  A longer document is a
 # step of its own, so memory follows the longest document, not the batch.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 # Bytes of rows that Spark hands to a Python worker at once.
 BATCH_BYTES = 4 << 20
 
