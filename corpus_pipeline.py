@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, as a table read
 back from Parquet, and returns a DataFrame with the same columns; the last one
-returns the encoded documents.
+returns the encoded documents.  All stages run on the same executors, so each
+first frees what the one before it left in their memory.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promosift.llm import benchmark_leaks, byte_pairs, jaccard_join, language_models, repeated_spans
+from promosift.llm.columns import release_memory
 from promosift.session import checkpointed, table, work_path
 
 
@@ -25,6 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Languages are learned from the labelled documents; if there are none, every
     document stays.  Each row is judged by itself, repeated rows alike.
     """
+    release_memory(spark)
     models = language_models.train(docs)
     if models is None:
         return docs
@@ -37,6 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Documents are known by their id and text.  Rows that agree in both are
     copies too, of which one stays; a text without words has no copies.
     """
+    release_memory(spark)
     found = jaccard_join.similar_documents(docs).where("n_links > 0")
     first = F.min(F.struct("doc_id", "text_hash"))
     firsts = checkpointed(found.groupBy("class_id").agg(first.alias("first"), F.count(F.lit(1)).alias("n")))
@@ -55,6 +59,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that already occur earlier, and drops documents that end up empty."""
+    release_memory(spark)
     cut = repeated_spans.remove_repeated_spans(docs).where("trim(text) != ''")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -63,12 +68,14 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
+    release_memory(spark)
     leaks = benchmark_leaks.find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(checkpointed(leaks), docs.doc_id.eqNullSafe(leaks.doc_id), "left_anti")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the decoded bytes."""
+    release_memory(spark)
     return byte_pairs.encode_documents(docs)
 
 

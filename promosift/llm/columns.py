@@ -65,3 +65,16 @@ def release_shuffles(spark: SparkSession) -> None:
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+    release_memory(spark)
+
+
+def release_memory(spark: SparkSession) -> None:
+    """Have the executors collect garbage and return heap that they don't need.
+
+    A JVM keeps the largest heap it ever needed, and Python workers of the next
+    step find that much less memory.  A task on each core asks for a collection;
+    an executor that none of them reaches only keeps its heap.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collected = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(0, cores, 1, cores).select(collected.alias("collected")).write.format("noop").mode("overwrite").save()
