@@ -23,8 +23,10 @@ RULES = (
     ("block", "com", "/de/"),
 )
 DAMPING = 0.85
-STEPS = 12  # what is still on its way after these is below a sixth of the seeds
-STEPS_PER_CHECKPOINT = 4
+# Scores are finished when a step adds less than this share to every host's score.  A host
+# that is reached for the first time gains its whole score, so every reachable host gets one.
+TOLERANCE = 1e-4
+STEPS_PER_CHECKPOINT = 6
 # A host without a rule is blocked when its distrust is this many times its trust.
 BLOCK_RATIO = 2.0
 _HREF = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -70,30 +72,32 @@ def host_links(pages: DataFrame) -> DataFrame:
     return written.where("src != dst and dst != ''").unionByName(both).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of two kinds at once: columns host, trust, distrust.
 
     ``seeds`` has one row per host with the ``trust`` and ``distrust`` it gives
     out.  Trust follows links from ``src`` to ``dst``, distrust goes back from
     ``dst`` to ``src``; each host passes on its score in proportion to the
-    link weights.  Hosts that nothing reaches are absent.
+    link weights.  Steps go on until every score is finished, along the longest
+    chain of links too.  Hosts that nothing reaches are absent.
     """
     directed = links.select(F.lit("trust").alias("kind"), "src", "dst", "w").union(
         links.select(F.lit("distrust"), "dst", "src", "w"))
     out = directed.groupBy("kind", "src").agg(F.sum("w").alias("total"))
     moves = checkpointed(directed.join(out, ["kind", "src"]).select(
         "kind", "src", "dst", (F.lit(damping) * F.col("w") / F.col("total")).alias("share")))
-    start = checkpointed(seeds.select("host", F.explode(F.array(
+    score = checkpointed(seeds.select("host", F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("trust").alias("given")),
         F.struct(F.lit("distrust").alias("kind"), F.col("distrust").alias("given")))).alias("s"))
-        .select("s.kind", "host", (F.lit(1 - damping) * F.col("s.given")).alias("score")).where("score > 0"))
-    score = start
-    for step in range(1, steps + 1):
-        passed = moves.join(score.withColumnRenamed("host", "src"), ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (F.col("share") * F.col("score")).alias("score"))
-        score = passed.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            score = checkpointed(score)
+        .select("s.kind", "host", (F.lit(1 - damping) * F.col("s.given")).alias("score")).where("score > 0")
+        .withColumn("added", F.col("score")))
+    while not score.where(F.col("added") > tolerance * F.col("score")).isEmpty():
+        for _ in range(STEPS_PER_CHECKPOINT):  # only what the last step added moves on
+            passed = moves.join(score.where("added > 0").select("kind", F.col("host").alias("src"), "added"), ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), F.lit(0.0).alias("score"), (F.col("share") * F.col("added")).alias("added"))
+            score = passed.unionByName(score.withColumn("added", F.lit(0.0))).groupBy("kind", "host").agg(
+                (F.sum("score") + F.sum("added")).alias("score"), F.sum("added").alias("added"))
+        score = checkpointed(score)
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return score.groupBy("host").agg(of("trust"), of("distrust"))
 
