@@ -1,19 +1,21 @@
-"""Toxicity scores from a string-kernel support vector machine over words.
-
-The kernel counts subsequences of four letters that two words share; gaps
-inside them are allowed and weigh less, so altered, lengthened or broken-up
-insults still resemble the plain ones.  Landmark words give a Nyström
-approximation of the kernel, in which a linear machine is trained on the words
-of labelled sentences: those that mark toxic ones against the others.  The
-trained machine is linear in the subsequences, so it folds into one table of
-weights and whole texts are scored at the cost of a few look-ups per letter of
-their distinct words.  A document's score follows from how many of its words
-the machine marks.
+"""Toxicity scores from a string-kernel support vector machine over sentences.
+
+The kernel counts subsequences of four letters that two sentences share inside
+their words, whose edges count as letters; gaps are allowed and weigh less, so
+altered, lengthened or broken-up insults still resemble the plain ones.
+Landmark words give a Nyström approximation of the kernel, in which a linear
+machine is trained on labelled sentences, in parts of a few words.  A toxic
+document need not be toxic throughout, so the machine picks the parts that
+speak most for the label, learns again, and so on.
+
+The trained machine is linear in the subsequences, so it folds into one table
+of weights, and a sentence's margin is the sum of its words' margins.  Words
+that would make a sentence toxic by themselves are marked, and a document's
+score rises with the number and the share of its marked words.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,19 +27,20 @@ from promosift.llm.columns import fold, row_slices
 from promosift.llm.repeated_spans import Fingerprints
 from promosift.session import ship_package, table
 
-# The labelled sample: documents per label, and the longest taken (characters).
+# The labelled sample: documents per label, and parts of sentences from each (all of them in
+# most documents), chosen by hash.  A part holds the words that begin within PART_CHARS.
 SAMPLE_DOCS = 1_500
-SAMPLE_CHARS = 20_000
+SAMPLE_PARTS = 80
+PART_CHARS = 30
+SENTENCE_PART = f"[^.!?\\n]{{1,{PART_CHARS}}}[^.!?\\s]{{0,{2 * PART_CHARS}}}"
 LANDMARKS = 400
-OTHER_WORDS = 12_000  # words of clean sentences that the machine learns from
-# Words that mark toxic sentences: after so many different words at least, and so much more often than in clean ones.
-LEAST_PLACES = 8
-LEAST_RATIO = 15.0
+CHOICES = 4  # how often the sentences that speak for a toxic label are chosen anew
 TOXIC_SCORE = 0.7
 
 SPAN = 5  # a subsequence covers at most SPAN + 1 letters
 GAP_WEIGHT = 0.6  # for each letter skipped
 BLOCK_BYTES = 4 << 20
+_BLOCK_PARTS = 10_000  # parts of sentences that one step of the training works on
 _LETTERS = 40  # a to z, and other letters folded onto the rest; 0 between words
 # Where a subsequence's other letters stand after its first, and its weight.
 _PATTERNS = [(a, b, c, GAP_WEIGHT ** (c - 3)) for c in range(3, SPAN + 1) for b in range(2, c) for a in range(1, b)]
@@ -60,22 +63,31 @@ def _letter_codes() -> np.ndarray:
 
 class Words:
     """The distinct words of some texts.  Marks and digits are skipped, so that a
-    word with characters put between its letters stays one word."""
+    word with characters put between its letters stays one word; so do words
+    spelled in single letters with spaces between."""
 
     def __init__(self, texts: list[str | None]):
-        whole = "\n".join(t or "" for t in texts) + "\n"
+        whole = "\n" + "".join((t or "") + "\n\n" for t in texts)  # two breaks, which single letters don't join across
         codes = _letter_codes()[np.minimum(np.frombuffer(whole.encode("utf-32-le", "replace"), np.uint32), 0xFFFF)]
         keep = codes != 255
-        ends = np.cumsum(np.fromiter((len(t or "") + 1 for t in texts), np.int64, len(texts)))
+        ends = 1 + np.cumsum(np.fromiter((len(t or "") + 2 for t in texts), np.int64, len(texts)))
         ends = np.concatenate([[0], np.cumsum(keep)])[ends]
-        self.codes = codes[keep]
-        letter = np.concatenate([[False], self.codes != 0, [False]])
-        start = np.flatnonzero(letter[1:] & ~letter[:-1])
-        stop = np.flatnonzero(letter[:-1] & ~letter[1:])
+        codes = codes[keep]
+        letter = codes != 0
+        single = letter.copy()
+        single[1:] &= ~letter[:-1]
+        single[:-1] &= ~letter[1:]
+        joined = np.zeros(len(codes), bool)  # a space between two single letters
+        joined[1:-1] = single[:-2] & ~letter[1:-1] & single[2:]
+        ends = np.concatenate([[0], np.cumsum(~joined)])[ends]
+        self.codes = codes[~joined]
+        letter = self.codes != 0
+        start = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
+        stop = np.flatnonzero(letter[:-1] & ~letter[1:]) + 1
         self.docs = np.searchsorted(start, np.concatenate([[0], ends]))
         prints = Fingerprints(self.codes)(start, stop)
         _, first, self.place = np.unique(prints, return_index=True, return_inverse=True)
-        self.start, self.stop = start[first], stop[first]
+        self.start, self.stop = start[first] - 1, stop[first] + 1  # with the edges
 
     def subsequences(self, pick: np.ndarray):
         """For each gap pattern: the word (its place in ``pick``) and the number of each subsequence, and their weight."""
@@ -96,42 +108,32 @@ class Words:
         return 1 / np.sqrt(np.maximum(1e-9, sum(w * w * np.maximum(size - c, 0) for *_, c, w in _PATTERNS)))
 
 
-def _sentences(text: str) -> list[str]:
-    return [s for s in re.split(r"[.!?\n]+", text) if s.strip()]
+class ToxicityModel:
+    """Weights of letter subsequences, and how marked words make a score.
 
+    ``toxic`` and ``clean`` hold each labelled document's sentences, or parts of them.
+    """
 
-class ToxicityModel:
-    """Weights of letter subsequences, and how marked words make a score."""
-
-    def __init__(self, toxic: list[str], clean: list[str]):
-        # A word counts once for each different word before it: copies of a document,
-        # however many and however altered, repeat a word in the same company.
-        once = {s: label for label, texts in ((0, clean), (1, toxic)) for t in texts for s in _sentences(t)}
-        words = Words(list(once))
-        n = len(words.start)
-        label = np.repeat(np.array([*once.values()], np.int64), np.diff(words.docs))
-        before = np.concatenate([np.zeros(min(1, len(label)), np.int64), words.place[:-1]])
-        pairs = np.unique(np.stack([words.place, label, before]), axis=1)
-        bad, good = (np.bincount(pairs[0][pairs[1] == x], minlength=n) for x in (1, 0))
-        share = (bad + 0.5) / (bad.sum() + 1) / ((good + 0.5) / (good.sum() + 1))
-        long = words.stop - words.start >= 4
-        marks = np.flatnonzero(long & (bad >= LEAST_PLACES) & (share > LEAST_RATIO))
-        marks = marks[np.argsort(-bad[marks] * np.log(share[marks]), kind="stable")][:OTHER_WORDS // 4]
-        rest = np.flatnonzero(long & (good > 0) & (share < 3))
-        rng = np.random.default_rng(3)
-        rest = rng.permutation(rest)[:OTHER_WORDS]
+    def __init__(self, toxic: list[list[str]], clean: list[list[str]]):
         self.weights = np.zeros(_LETTERS ** 4, np.float32)
         self.bias = -1.0
-        if len(marks) and len(rest):
-            self._train(words, marks, rest)
-        documents = [*toxic, *clean]
-        x = [self._facts(*self.marked(documents[a:a + 200])) for a in range(0, len(documents), 200)]
         self.fit = np.array([-3.0, 0, 0])  # without both labels every text scores low
-        if len(toxic) and len(clean):
-            self.fit = _logistic(np.concatenate(x), np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
-
-    def _train(self, words: Words, marks: np.ndarray, rest: np.ndarray) -> None:
-        landmarks = np.concatenate([marks[:LANDMARKS // 2], rest[:LANDMARKS // 2]])
+        if toxic and clean:
+            self._train(toxic, clean)
+            documents = [" \n ".join(d) for d in (*toxic, *clean)]
+            x = [self._facts(*self.marked(documents[a:a + 200])) for a in range(0, len(documents), 200)]
+            self.fit = _rising_logistic(np.concatenate(x), np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
+
+    def _train(self, toxic: list[list[str]], clean: list[list[str]]) -> None:
+        once: dict[str, int] = {}  # sentences that copies repeat count once, and as clean if any clean document has them
+        for k, sentences in enumerate((*clean, *toxic)):
+            for s in sentences:
+                once.setdefault(s, k - len(clean))
+        words, bag = Words([*once]), np.array([*once.values()], np.int64)
+        if not len(words.start):
+            return
+        sizes = np.diff(words.docs)
+        landmarks = self._landmarks(words, np.repeat(bag >= 0, sizes), np.repeat(np.arange(len(bag)), sizes))
         known = np.unique(np.concatenate([number for _, number, _ in words.subsequences(landmarks)]))
         row = np.full(_LETTERS ** 4, len(known), np.int32)  # of each subsequence in the basis; the last row is empty
         row[known] = np.arange(len(known))
@@ -141,7 +143,7 @@ class ToxicityModel:
         basis *= words.scale(landmarks).astype(np.float32)
 
         def kernel(pick: np.ndarray) -> np.ndarray:
-            out = np.zeros((len(pick), len(landmarks)), np.float32)
+            out = np.zeros((len(pick), basis.shape[1]), np.float32)
             for a in range(0, len(pick), 2_000):
                 part = pick[a:a + 2_000]
                 for word, number, weight in words.subsequences(part):
@@ -154,13 +156,41 @@ class ToxicityModel:
         values, vectors = np.linalg.eigh(kernel(landmarks).astype(float))
         use = values > 1e-3 * values.max()
         project = vectors[:, use] / np.sqrt(values[use])
-        x = np.column_stack([kernel(np.concatenate([marks, rest])) @ project, np.ones(len(marks) + len(rest))])
-        y = np.repeat([1.0, -1.0], [len(marks), len(rest)])
-        cost = np.where(y > 0, 4.0, 1.0)
-        w = _support_vectors(x, y, cost)
+        parts = np.flatnonzero(sizes)  # those with words
+        bag, starts = bag[parts], np.append(words.docs[:-1][parts], len(words.place))
+        x = np.ones((len(parts), int(use.sum()) + 1), np.float32)
+        for a in range(0, len(parts), _BLOCK_PARTS):
+            at = starts[a:a + _BLOCK_PARTS + 1]
+            pick, place = np.unique(words.place[at[0]:at[-1]], return_inverse=True)
+            each = (kernel(pick) @ project).astype(np.float32)
+            x[a:a + len(at) - 1, :-1] = np.add.reduceat(each[place], at[:-1] - at[0], axis=0)
+        y = np.where(bag >= 0, 1.0, -1.0)
+        chosen = np.ones(len(bag), bool)
+        for _ in range(CHOICES):
+            cost = np.where(y > 0, max(1.0, (y < 0).sum() / max(1, (chosen & (y > 0)).sum())) ** 0.5, 1.0)
+            w = _support_vectors(x[chosen], y[chosen], cost[chosen])
+            margin = x @ w
+            best = np.full(len(toxic), -np.inf)
+            np.maximum.at(best, bag[bag >= 0], margin[bag >= 0])
+            again = (y < 0) | (margin >= best[np.maximum(bag, 0)]) | (margin > 1)
+            if (again == chosen).all():
+                break
+            chosen = again
         self.weights[known] = (basis @ (project @ w[:-1]))[:-1]
         self.bias = float(w[-1])
 
+    @staticmethod
+    def _landmarks(words: Words, toxic: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+        """Words that tell the labels apart most, by different sentences and by different
+        words before them (near copies repeat words in the same company), and usual words."""
+        n, picks = len(words.start), []
+        for company in (sentence, np.concatenate([[0], words.place[:-1]])):
+            pairs = np.unique(np.stack([words.place, toxic, company]), axis=1)
+            bad, good = (np.bincount(pairs[0][pairs[1] == x], minlength=n) for x in (1, 0))
+            share = (bad + 0.5) / (bad.sum() + 1) / ((good + 0.5) / (good.sum() + 1))
+            picks += [np.argsort(-bad * np.log(share), kind="stable")[:LANDMARKS // 4], np.argsort(-good, kind="stable")[:LANDMARKS // 4]]
+        return np.unique(np.concatenate(picks))
+
     def marked(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Number of marked words, and of all words, in each text."""
         words = Words(texts)
@@ -168,7 +198,7 @@ class ToxicityModel:
         margin = np.zeros(len(every))
         for word, number, weight in words.subsequences(every):
             margin += weight * np.bincount(word, self.weights[number], len(every))
-        hit = (margin * words.scale(every) + self.bias > 0) & (words.stop - words.start >= 4)
+        hit = margin * words.scale(every) + self.bias > 0
         sums = np.concatenate([[0], np.cumsum(hit[words.place])])
         return sums[words.docs[1:]] - sums[words.docs[:-1]], np.diff(words.docs)
 
@@ -184,46 +214,75 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: floa
     """Linear machine with squared hinge loss, by Newton steps on the active rows."""
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        active = y * (x @ w) < 1
-        a = x[active] * cost[active][:, None]
-        new = np.linalg.solve(a.T @ x[active] + ridge * np.eye(len(w)), a.T @ y[active])
+        active = np.flatnonzero(y * (x @ w) < 1)
+        square, slope = ridge * np.eye(len(w)), np.zeros(len(w))
+        for a in range(0, len(active), _BLOCK_PARTS):
+            rows = active[a:a + _BLOCK_PARTS]
+            part = x[rows].astype(float)
+            weighted = (part * cost[rows][:, None]).T
+            square += weighted @ part
+            slope += weighted @ y[rows]
+        new = np.linalg.solve(square, slope)
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
     return w
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
-    w = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), x.T @ (y - p) - ridge * w)
-        w = w + np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-6:
+def _rising_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
+    """Logistic weights, none below zero but the first column's: the score never falls as a fact grows."""
+    use = np.arange(x.shape[1])
+    while True:
+        w = _logistic(x[:, use], y, ridge)
+        if (w[1:] >= 0).all():
             break
-    return w
+        use = np.delete(use, 1 + np.argmin(w[1:]))
+    out = np.zeros(x.shape[1])
+    out[use] = w
+    return out
+
+
+def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
+    loss = lambda w: np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ w)).sum() + ridge / 2 * w @ w
+    w = np.zeros(x.shape[1])
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
+        slope = x.T @ (y - p) - ridge * w
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), slope)
+        if slope @ step < 1e-9:
+            return w
+        size = 1.0
+        while size > 1e-9 and loss(w + size * step) > loss(w) - 1e-4 * size * (slope @ step):
+            size /= 2
+        w = w + size * step
+    raise RuntimeError("the weights of marked words did not settle")
 
 
 def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = SAMPLE_DOCS) -> ToxicityModel:
     """A model learned from a bounded sample of the labelled texts in ``docs``.
 
     ``labels`` has doc_id and toxic (0, 1 or null); a document with several
-    labels is toxic if one says so.
+    labels is toxic if one says so.  Documents of any length take part, with
+    ``SAMPLE_PARTS`` parts of sentences each.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    usable = docs.where("text is not null").where(F.length("text") <= SAMPLE_CHARS).select("doc_id")
+    usable = docs.where("text is not null").select("doc_id")
     order = F.xxhash64(F.col("doc_id").cast("string"))
+    pieces = F.array_distinct(F.regexp_extract_all("text", F.lit(SENTENCE_PART), F.lit(0)))
+    chosen = F.slice(F.array_sort(F.transform(pieces, lambda s: F.struct(F.xxhash64(s).alias("at"), s.alias("s")))), 1, SAMPLE_PARTS)
     sample = {}
     for label in (1, 0):  # the ids first, so that no other text is moved
         ids = usable.join(known.where(F.col("toxic") == label), "doc_id", "left_semi").orderBy(order, "doc_id").limit(docs_per_label)
-        sample[label] = [r.text for r in docs.join(F.broadcast(ids.distinct()), "doc_id").select("text").orderBy("text").limit(2 * docs_per_label).collect()]
+        texts = docs.join(F.broadcast(ids.distinct()), "doc_id").select(chosen["s"].alias("sentences"))
+        sample[label] = [r.sentences for r in texts.orderBy("sentences").limit(2 * docs_per_label).collect()]
     return ToxicityModel(sample[1], sample[0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id with ``score`` (0 to 1) and ``predicted`` (1 from ``TOXIC_SCORE`` on) of every row.
 
-    Null and empty texts have no marked word and a low score.  Repeated rows
+    Null and empty texts have no marked word and a low score; very long texts
+    are scored whole, and an empty table gives an empty one.  Repeated rows
     give repeated results; columns besides doc_id and text are ignored.
     """
     spark = docs.sparkSession

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -184,16 +185,48 @@ def test_language_models(spark, none):
     assert language_models.train(none) is None and language_models.identify_language(none, None).count() == 0
 
 
-def test_toxicity_tolerates_altered_insults():
-    rng = random.Random(4)
-    insults = ["grumblox", "snarfle", "wubbert"]  # invented insults
-    clean = [_text(rng, 80) + "." for _ in range(150)]
-    toxic = [" ".join(w if rng.random() > 0.1 else rng.choice(insults) for w in _text(rng, 80).split()) for _ in range(150)]
-    model = toxicity.ToxicityModel(toxic, clean)
-    tests = [_text(rng, 60), None, "", _text(rng, 20) + " grumblox snarfle " + _text(rng, 20),
-             _text(rng, 20) + " gru-mb.lox snarfxle grumbblox " + _text(rng, 20)]
-    assert (model.score(tests) >= toxicity.TOXIC_SCORE).tolist() == [False, False, False, True, True]
-    assert (toxicity.ToxicityModel([], []).score(["grumblox"]) < toxicity.TOXIC_SCORE).all()
+INSULTS = ["grumblox", "snarfle", "wubbert", "zug"]  # invented for the tests
+
+
+def _labelled(rng: random.Random, most: int, docs: int = 150):
+    """Toxic documents with one to ``most`` insults each, and as many clean ones."""
+    toxic = [_text(rng, 100).split() for _ in range(docs)]
+    for words in toxic:
+        for k in rng.sample(range(100), rng.randint(1, most)):
+            words[k] = rng.choice(INSULTS)
+    return [" ".join(w) for w in toxic], [_text(rng, 100) for _ in range(docs)]
+
+
+def _model(toxic, clean):
+    return toxicity.ToxicityModel(*([re.findall(toxicity.SENTENCE_PART, t) for t in texts] for texts in (toxic, clean)))
+
+
+@pytest.mark.parametrize("most", [5, 40])
+def test_toxicity_rises_with_insults(most):
+    rng = random.Random(most)
+    model = _model(*_labelled(rng, most))
+    words = _text(rng, 100).split()
+    scores = model.score([" ".join((INSULTS * 10)[:n] + words[n:]) for n in range(41)])
+    assert (np.diff(scores) >= 0).all() and scores[0] < toxicity.TOXIC_SCORE <= scores[1]
+    altered = ["zug", "z u g", "g r u m b l o x", "gru-mb.lox", "snarfxle", "grumbblox"]
+    assert (model.score([" ".join([*words, x]) for x in altered]) >= toxicity.TOXIC_SCORE).all()
+    assert (model.score([None, "", *(_text(rng, 60) for _ in range(50))]) < toxicity.TOXIC_SCORE).all()
+
+
+def test_toxicity_of_held_out_and_odd_documents(spark, none):
+    rng = random.Random(8)
+    toxic, clean = _labelled(rng, 5, 120)
+    toxic[:100] = [t + " " + _text(rng, 3_000) if k % 10 == 0 else t for k, t in enumerate(toxic[:100])]  # long texts take part
+    texts = [*toxic[:100], *clean[:100]]
+    held = [*toxic[100:], *clean[100:], None, "", clean[0]]
+    docs = spark.createDataFrame([(i, t, "xx", "n", 1) for i, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(200)] + [(0, 0), (3, None), (999, 1)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    found = toxicity.score_toxicity(spark.createDataFrame([(i, t, "xx", "n", 1) for i, t in enumerate(held)], DOCS), model).collect()
+    assert [r.predicted for r in sorted(found)] == [1] * 20 + [0] * 23
+    assert toxicity.score_toxicity(none, model).count() == 0
+    untaught = toxicity.train(none, labels)
+    assert (untaught.score(["grumblox", None]) < toxicity.TOXIC_SCORE).all()
 
 
 def test_nearest_neighbours_equal_brute_force(spark):
@@ -237,6 +270,25 @@ def test_url_rules_and_trust(spark):
     assert url_trust.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_trust_equals_power_iteration_on_a_chain(spark):
+    """Distrust of the last host of a chain reaches the first; a side branch shares it out."""
+    n = 50
+    links = [(f"h{k}", f"h{k + 1}", 1) for k in range(n - 1)] + [("h10", "h30", 2), ("h20", "h5", 1)]
+    seeds = {f"h{n - 1}": (0.0, 1.0), "h3": (0.5, 0.0)}
+    got = {r.host: (r.trust, r.distrust) for r in url_trust.spread(
+        spark.createDataFrame(links, "src string, dst string, w long"),
+        spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double")).collect()}
+    for kind in (0, 1):
+        move = np.zeros((n, n))
+        for src, dst, w in links:
+            a, b = int(src[1:]), int(dst[1:])
+            move[(a, b) if kind == 0 else (b, a)] = w
+        move /= np.maximum(move.sum(axis=1, keepdims=True), 1)
+        given = np.array([seeds.get(f"h{k}", (0, 0))[kind] for k in range(n)])
+        want = np.linalg.solve(np.eye(n) - url_trust.DAMPING * move.T, (1 - url_trust.DAMPING) * given)
+        assert np.allclose([got.get(f"h{k}", (0, 0))[kind] for k in range(n)], want, rtol=1e-2, atol=0)
+
+
 @pytest.mark.parametrize("page", [
     '<div class="layout has-sidebar"><article>{}</article><div class="sidebar"><p>Other news of the day</div></div>',
     '<div id="search-page"><article>{}</article></div><div id="comments"><article>I liked this a lot</article></div>',
