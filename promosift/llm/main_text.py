@@ -32,6 +32,8 @@ LABELLED_BLOCKS = (
     (2, 0.0, 1, 0.0, 12, 0.1, 1, 0, 1), (30, 0.2, 70, 0.0, 1, 0.0, 1, 0, 1), (4, 1.0, 30, 0.0, 55, 0.0, 1, 0, 1),
     (3, 0.0, 40, 0.0, 10, 0.0, 1, 0, 1), (7, 0.0, 1, 1.0, 9, 0.0, 1, 0, 1), (150, 0.05, 1, 1.0, 0, 0.0, 1, 0, 1),
     (6, 0.0, 1, 0.0, 1, 0.0, 1, 0, 1), (2, 0.0, 1, 0.0, 0, 0.0, 1, 0, 1), (12, 0.0, 9, 0.0, 2, 0.0, 1, 0, 1),
+    (1, 0.0, 1, 1.0, 80, 0.0, 1, 0, 1), (3, 0.0, 2, 1.0, 60, 0.0, 1, 0, 1), (4, 0.0, 3, 1.0, 12, 0.0, 1, 0, 1),
+    (2, 0.0, 6, 1.0, 0, 0.0, 1, 0, 1), (1, 0.0, 4, 0.8, 2, 1.0, 1, 0, 1), (5, 0.0, 2, 1.0, 1, 1.0, 1, 0, 1),
     (3, 1.0, 2, 1.0, 4, 1.0, 1, 0, 1), (2, 1.0, 3, 1.0, 1, 0.0, 1, 0, 1), (5, 0.6, 14, 0.0, 2, 1.0, 1, 0, 1),
     (12, 0.0, 1, 1.0, 9, 0.0, 1, 1, 0), (25, 0.0, 80, 0.0, 30, 0.0, 1, 1, 0), (60, 0.0, 25, 0.0, 7, 0.0, 1, 1, 0),
     (3, 1.0, 60, 0.0, 3, 1.0, 1, 1, 0), (90, 0.0, 60, 0.0, 0, 0.0, 1, 1, 0), (1, 0.0, 80, 0.0, 80, 0.0, 1, 1, 0),
@@ -42,6 +44,8 @@ LABELLED_BLOCKS = (
     (80, 0.0, 9, 0.0, 60, 0.0, 0.5, 0, 1), (60, 0.1, 80, 0.0, 45, 0.0, 0.5, 0, 1), (25, 0.0, 60, 0.0, 30, 0.0, 0.5, 0, 1),
     (9, 0.0, 1, 1.0, 80, 0.0, 0.5, 0, 1), (6, 0.0, 45, 0.0, 50, 0.0, 0.5, 0, 1), (12, 0.0, 40, 0.0, 35, 0.1, 0.5, 0, 1),
     (18, 0.1, 70, 0.0, 3, 1.0, 0.5, 0, 1), (35, 0.0, 2, 1.0, 3, 1.0, 0.5, 0, 1), (2, 0.0, 60, 0.0, 70, 0.0, 0.5, 0, 1),
+    (1, 0.0, 1, 1.0, 80, 0.0, 0.5, 0, 1), (3, 0.0, 2, 1.0, 60, 0.0, 0.5, 0, 1), (2, 0.0, 6, 1.0, 45, 0.0, 0.5, 0, 1),
+    (4, 0.0, 1, 1.0, 20, 0.1, 0.5, 0, 1), (5, 0.0, 3, 1.0, 30, 0.0, 0.5, 0, 1), (1, 0.0, 30, 0.9, 25, 0.0, 0.5, 0, 1),
     (15, 0.0, 0, 0.0, 0, 0.0, 0.5, 0, 1), (3, 0.0, 0, 0.0, 0, 0.0, 0.5, 0, 1), (70, 0.0, 0, 0.0, 0, 0.0, 0.5, 0, 1),
     (1, 1.0, 1, 1.0, 1, 1.0, 0.5, 0, 0), (4, 1.0, 3, 1.0, 5, 0.8, 0.5, 0, 0), (20, 0.9, 4, 1.0, 3, 1.0, 0.5, 0, 0),
     (3, 1.0, 60, 0.0, 40, 0.0, 0.5, 0, 0), (12, 0.6, 80, 0.0, 2, 1.0, 0.5, 0, 0), (5, 0.0, 3, 1.0, 0, 0.0, 0.5, 0, 0),
@@ -53,19 +57,35 @@ LABELLED_BLOCKS = (
 _HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|math|object|select|textarea|button|title)\b[^>]*>"
     r".*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TAG = re.compile(r"<(/?)([a-z][a-z0-9:-]*)([^>]*)>|<[a-z/!?][^>]*(?:>|\Z)", re.I)
+# A quoted value may hold ">".
+_TAG = re.compile(
+    r"""<(/?)([a-z][a-z0-9:-]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*+)>|<[a-z/!?][^>]*(?:>|\Z)""", re.I)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr br".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE_TAGS = frozenset("nav footer aside menu dialog head".split())
 _MAIN = re.compile(r"<main\b", re.I)
-# Names such as has-sidebar tell what an element holds, not what it is.
-_ASIDE_NAMES = re.compile(
-    r"\b(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?<!without[-_])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo"
-    r"|cookies?|consent|notices?|alert|newsletter|subscribe|share|sharing|social|comments?|disqus|replies|sidebar|side"
-    r"|menu|nav|navbar|navigation|breadcrumbs?|footer|related|recommended|widget|popup|modal|overlay|dialog|login"
-    r"|signup|search|contentinfo|complementary|site-?header|page-?header|masthead|topbar)(?![a-z])", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A name makes an element an aside when all its parts are known and one says so: cookie-notice
+# or sidebar-left do, but has-sidebar, side-effects and share-price say something else.
+_ASIDE_WORDS = (
+    r"ads?|adverts?|advertisements?|advertising|banners?|sponsor|sponsored|promos?|promotions?|cookies?|consent|gdpr|notices?"
+    r"|alerts?|newsletters?|subscribe|subscription|share|sharing|social|comments?|disqus|reply|replies|respond|side|sidebar|menus?|nav|navbar"
+    r"|navigation|breadcrumbs?|footer|related|recommended|recommendations|widgets?|popup|modal|overlay|dialog|login|signin|signup|search"
+    r"|contentinfo|complementary|masthead|topbar")
+_PLACE_WORDS = (
+    r"site|page|global|main|primary|secondary|left|right|top|bottom|sticky|mobile|inner|outer|list|item|items|links?|box|bar|block"
+    r"|area|section|wrap|wrapper|container|content|form|buttons?|icons?|thread|unit|slot|media|posts|articles|stories|\d+")
+_ASIDE_NAME = re.compile(
+    rf"(?:(?:{_PLACE_WORDS})[-_]+)*(?:{_ASIDE_WORDS})(?:[-_]*\d+|[-_]+(?:{_ASIDE_WORDS}|{_PLACE_WORDS}))*"
+    r"|(?:site|page|global)[-_]?header", re.I)
+
+
+def _named_aside(attributes: str) -> bool:
+    """Whether a class, id or role names an element as a menu, advert, comment list and the like."""
+    return "=" in attributes and any(
+        _ASIDE_NAME.fullmatch(name) for value in _NAMES.findall(attributes) for name in "".join(value).split())
 
 
 def learn_tree(rows, depth: int = 6):
@@ -130,7 +150,7 @@ def text_blocks(html: str) -> list[tuple[str, float, float, int]]:
                 in_link = not tag[1]
             elif name == "br":
                 parts.append(" ")
-            if not (name == "span" and _ASIDE_NAMES.search(tag[3])):
+            if not (name == "span" and _named_aside(tag[3] or "")):
                 continue
         close()
         if tag[1]:
@@ -150,7 +170,7 @@ def text_blocks(html: str) -> list[tuple[str, float, float, int]]:
                 inside, has_article = 1, True
             elif name in _ASIDE_TAGS or name == "header" and not inside:
                 aside = 2
-            elif name == "form" or _ASIDE_NAMES.search(tag[3]):
+            elif name == "form" or _named_aside(tag[3] or ""):
                 aside = max(aside, 1)
     parts.append(html[at:])
     if in_link:
@@ -173,7 +193,8 @@ def main_text(html: str | None, tree) -> str:
 def extract_main_text(pages: DataFrame, html: str = "html", labelled=LABELLED_BLOCKS) -> DataFrame:
     """``page_id`` and ``url`` of every page with its main ``text`` and ``n_chars``.
 
-    Null, empty and text-free pages give an empty text.  Character references
+    Null, empty and text-free pages give an empty text; very long pages are
+    read whole, and an empty table gives an empty one.  Character references
     are decoded, white space inside a block becomes one space, and blocks keep
     page order.  Repeated rows give repeated results; other columns are dropped.
     """

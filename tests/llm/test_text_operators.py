@@ -301,6 +301,39 @@ def test_main_text_inside_named_wrappers(page):
     assert main_text.main_text(page.format(f"<p>{text}</p>"), main_text.learn_tree(main_text.LABELLED_BLOCKS)) == text
 
 
+TREE = main_text.learn_tree(main_text.LABELLED_BLOCKS)
+
+
+def test_main_text_of_generated_pages():
+    """Pages built from blocks that are known to be main text or not, under many names."""
+    rng = random.Random(21)
+    inside = ["side-effects", "share-price", "social-science", "search-results-explained", "has-sidebar", "adsorption", "menuet", "intro", "notice-period"]
+    outside = ["ad", "ads top", "cookie-notice", "sidebar-left", "site-header", "comments", "comment-list", "widget_2", "nav main-nav", "newsletter-signup", "social-share"]
+    for number in range(300):
+        want, body = [], []
+
+        def block(tag: str, words: int) -> str:
+            want.append(_text(rng, words))
+            return f'<{tag} title="a > b" data-x=\'1 > 0\'>{want[-1]}</{tag}>'
+
+        aside = lambda: f'<div {rng.choice(["class", "id"])}="{rng.choice(outside)}"><p>{_text(rng, rng.randint(1, 60))}</p></div>'
+        menu = "<nav>" + "".join(f"<li><a href=/{k}>{_text(rng, 1)}</a></li>" for k in range(rng.randint(1, 6))) + "</nav>"
+        body.append(block("h1", rng.randint(1, 8)))
+        for _ in range(rng.randint(1, 6)):
+            body.append(f'<section class="{rng.choice(inside)}">{block("h2", rng.randint(1, 4))}{block("p", rng.randint(1, 90))}</section>')
+            if rng.random() < 0.4:
+                body.append(aside())
+        page = f'{menu}{aside()}<div class="{rng.choice(inside)}"><article>{"".join(body)}</article></div>{aside()}<footer>{_text(rng, 9)}</footer>'
+        assert main_text.main_text(page, TREE) == "\n\n".join(want), (number, page)
+
+
+@pytest.mark.parametrize("title", ["News", "A fox in town"])
+def test_short_titles_after_menus_stay(title):
+    story = "The quick story of a fox that went to town and came back with more than it had hoped for."
+    for page in ("<nav><a href=/>Home</a></nav><article><h1>{}</h1><p>{}</article>", "<ul><li><a href=/>Home</a></ul><h1>{}</h1><p>{}"):
+        assert main_text.main_text(page.format(title, story), TREE) == f"{title}\n\n{story}"
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title></head><body><header><a href=/>Home</a></header><div id="cookie-notice">We use cookies</div>
         <article><h1>Title</h1><p>One &amp; <b>two</b>&nbsp;<br>three<p>Short.</p><aside>Ad</aside></article>
@@ -309,6 +342,7 @@ def test_main_text(spark):
     got = sorted((r.page_id, r.text, r.n_chars) for r in main_text.extract_main_text(pages).collect())
     want = "Title\n\nOne & two three\n\nShort."
     assert got == [(1, want, len(want)), (2, "", 0), (3, "", 0), (3, "plain words", 11)]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
 def test_digests_describe_the_kept_bytes(spark, tmp_path):
