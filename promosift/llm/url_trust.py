@@ -23,8 +23,8 @@ RULES = (
     ("block", "com", "/de/"),
 )
 DAMPING = 0.85
-# Scores are finished when a step adds less than this share to every host's score.  A host
-# that is reached for the first time gains its whole score, so every reachable host gets one.
+# Scores are finished when the steps between two checkpoints add less than this share to every
+# host's score.  A host that is reached for the first time gains all of it, so none is left out.
 TOLERANCE = 1e-4
 STEPS_PER_CHECKPOINT = 6
 # A host without a rule is blocked when its distrust is this many times its trust.
@@ -86,18 +86,20 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     out = directed.groupBy("kind", "src").agg(F.sum("w").alias("total"))
     moves = checkpointed(directed.join(out, ["kind", "src"]).select(
         "kind", "src", "dst", (F.lit(damping) * F.col("w") / F.col("total")).alias("share")))
-    score = checkpointed(seeds.select("host", F.explode(F.array(
+    start = checkpointed(seeds.select("host", F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("trust").alias("given")),
         F.struct(F.lit("distrust").alias("kind"), F.col("distrust").alias("given")))).alias("s"))
-        .select("s.kind", "host", (F.lit(1 - damping) * F.col("s.given")).alias("score")).where("score > 0")
-        .withColumn("added", F.col("score")))
-    while not score.where(F.col("added") > tolerance * F.col("score")).isEmpty():
-        for _ in range(STEPS_PER_CHECKPOINT):  # only what the last step added moves on
-            passed = moves.join(score.where("added > 0").select("kind", F.col("host").alias("src"), "added"), ["kind", "src"]).select(
-                "kind", F.col("dst").alias("host"), F.lit(0.0).alias("score"), (F.col("share") * F.col("added")).alias("added"))
-            score = passed.unionByName(score.withColumn("added", F.lit(0.0))).groupBy("kind", "host").agg(
-                (F.sum("score") + F.sum("added")).alias("score"), F.sum("added").alias("added"))
+        .select("s.kind", "host", (F.lit(1 - damping) * F.col("s.given")).alias("score")).where("score > 0"))
+    score, finished = start, False
+    while not finished:
+        last = score.withColumnRenamed("score", "last")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            passed = moves.join(score.withColumnRenamed("host", "src"), ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), (F.col("share") * F.col("score")).alias("score"))
+            score = passed.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         score = checkpointed(score)
+        grown = F.col("score") - F.coalesce("last", F.lit(0.0)) > tolerance * F.col("score")
+        finished = score.join(last, ["kind", "host"], "left").where(grown).isEmpty()
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return score.groupBy("host").agg(of("trust"), of("distrust"))
 
