@@ -29,8 +29,8 @@ from promosift.session import ship_package, table
 
 # The labelled sample: documents per label, and parts of sentences from each (all of them in
 # most documents), chosen by hash.  A part holds the words that begin within PART_CHARS.
-SAMPLE_DOCS = 1_500
-SAMPLE_PARTS = 80
+SAMPLE_DOCS = 800
+SAMPLE_PARTS = 60
 PART_CHARS = 30
 SENTENCE_PART = f"[^.!?\\n]{{1,{PART_CHARS}}}[^.!?\\s]{{0,{2 * PART_CHARS}}}"
 LANDMARKS = 400
@@ -40,7 +40,7 @@ TOXIC_SCORE = 0.7
 SPAN = 5  # a subsequence covers at most SPAN + 1 letters
 GAP_WEIGHT = 0.6  # for each letter skipped
 BLOCK_BYTES = 4 << 20
-_BLOCK_PARTS = 10_000  # parts of sentences that one step of the training works on
+_BLOCK_PARTS = 3_000  # parts of sentences that one step of the training works on
 _LETTERS = 40  # a to z, and other letters folded onto the rest; 0 between words
 # Where a subsequence's other letters stand after its first, and its weight.
 _PATTERNS = [(a, b, c, GAP_WEIGHT ** (c - 3)) for c in range(3, SPAN + 1) for b in range(2, c) for a in range(1, b)]
